@@ -24,10 +24,16 @@ def time_order(time: str = "ds", tie: str = "obs_id") -> list[Column]:
 
 
 def row_index(
-    df: DataFrame, keys: Sequence[str] = ("series_id",), time: str = "ds", tie: str = "obs_id"
+    df: DataFrame, keys: Sequence[str] = ("series_id",), time: str = "ds", tie: str = "obs_id",
+    global_col: str | None = None,
 ) -> DataFrame:
-    """Add ``row_pos`` (0-based, dense, per series in time order) and ``series_rows``."""
-    return sequence_rows(df, keys, time_order(time, tie), pos_col="row_pos", count_col="series_rows")
+    """Add ``row_pos`` (0-based, dense, per series in time order) and ``series_rows``.
+
+    ``global_col`` also numbers all rows in the order (keys, time, tie), from the same sort.
+    """
+    return sequence_rows(
+        df, keys, time_order(time, tie), pos_col="row_pos", count_col="series_rows", global_col=global_col
+    )
 
 
 def time_split(
@@ -36,13 +42,14 @@ def time_split(
     time: str = "ds",
     tie: str = "obs_id",
     fraction: float = 0.8,
+    global_col: str | None = None,
 ) -> DataFrame:
     """Assign each row to the baseline or current period of its series.
 
     Adds ``row_pos``, ``series_rows``, ``baseline_rows`` (``floor(fraction * n)``),
     ``current_rows``, ``period`` and ``period_pos`` (0-based position within the period).
     """
-    ordered = row_index(df, keys, time, tie)
+    ordered = row_index(df, keys, time, tie, global_col)
     cut = F.floor(F.lit(float(fraction)) * F.col("series_rows").cast("double")).cast("bigint")
     return (
         ordered.withColumn("baseline_rows", cut)

@@ -15,12 +15,18 @@ from tidemark.operators.timeline import time_split
 from tidemark.sources.tables import observations
 
 
-def split_observations(spark: SparkSession, root: str, cols: Sequence[str] = ("ds", "y", "price", "promotion")) -> DataFrame:
-    """Cleaned observations with ``period``, ``row_pos`` and the split counts per series."""
+def split_observations(
+    spark: SparkSession, root: str, cols: Sequence[str] = ("ds", "y", "price", "promotion"),
+    global_col: str | None = None,
+) -> DataFrame:
+    """Cleaned observations with ``period``, ``row_pos`` and the split counts per series.
+
+    ``global_col`` adds the position in the order (series_id, ds, obs_id) over the whole table.
+    """
     needed = ["obs_id", "series_id", *[c for c in cols if c not in ("obs_id", "series_id")]]
     if "ds" not in needed:
         needed.append("ds")
-    return time_split(observations(spark, root).select(*needed))
+    return time_split(observations(spark, root).select(*needed), global_col=global_col)
 
 
 # One row per obs_id, NaN read as NULL (DuckDB's any_value skips NULLs; copies are identical).
