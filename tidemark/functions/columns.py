@@ -103,3 +103,13 @@ def fourier_terms(ds: str | Column = "ds", yearly: int = 10, weekly: int = 3) ->
             angle = F.lit(2.0 * math.pi * k) * t / F.lit(period)
             parts.extend([F.sin(angle), F.cos(angle)])
     return F.when(col(ds).isNull(), F.lit(None)).otherwise(F.array(*parts))
+
+
+def strip_text(c: str | Column) -> Column:
+    """Text with leading and trailing whitespace removed, Unicode spaces (such as U+00A0) included."""
+    return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
+
+
+def normalized_text(c: str | Column) -> Column:
+    """Whitespace-stripped, lower-cased text, for matching labels typed by hand."""
+    return F.lower(strip_text(c))

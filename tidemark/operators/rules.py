@@ -86,6 +86,27 @@ def bad_cell_count(current: DataFrame, keys: Sequence[str] = ("series_id",)) ->
 OBSERVATION_COLUMNS = ("obs_id", "series_id", "ds", "y", "price", "promotion", "source", "loaded_at", "comment")
 
 
+# The default suite: not-null ds, y and price; y at least 0; price within 80..120;
+# promotion in {0, 1}; ds unique within the series.
+DEFAULT_SUITE = (
+    (101, "not_null", "ds", None, None, None),
+    (102, "not_null", "y", None, None, None),
+    (103, "not_null", "price", None, None, None),
+    (104, "at_least", "y", 0.0, None, None),
+    (105, "between", "price", PRICE_LOW, PRICE_HIGH, None),
+    (106, "in_set", "promotion", None, None, ["0", "1"]),
+    (107, "unique", "ds", None, None, None),
+)
+
+
+def default_rules(spark) -> DataFrame:
+    """The default suite as a rule table (the shape ``enabled_rules`` returns)."""
+    return spark.createDataFrame(
+        list(DEFAULT_SUITE),
+        "rule_id bigint, rule_kind string, column_name string, low double, high double, allowed array<string>",
+    )
+
+
 def enabled_rules(rules: DataFrame, suite: str = "default") -> DataFrame:
     """Rules of ``suite`` not switched off, with the column name trimmed and lower-cased."""
     return rules.where(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import normalized_text
+
 from tidemark.functions.columns import calendar_effect as calendar_effect_col
 from tidemark.functions.columns import fourier_terms
 from tidemark.operators import feed as fd
@@ -114,7 +116,7 @@ def arrival_delay_profile(spark: SparkSession, root: str) -> DataFrame:
     """How late feed rows arrive, per series and normalised source."""
     obs = observations(spark, root).select("obs_id", "series_id", "ds", "loaded_at", "source")
     d = obs.where(F.col("ds").isNotNull()).select(
-        "obs_id", "series_id", F.lower(F.trim("source")).alias("source"), _delay_hours().alias("delay")
+        "obs_id", "series_id", normalized_text("source").alias("source"), _delay_hours().alias("delay")
     )
     keys = ["series_id", "source"]
     basic = d.groupBy(*keys).agg(
@@ -132,8 +134,8 @@ def arrival_delay_profile(spark: SparkSession, root: str) -> DataFrame:
 ARRIVAL_DELAY_PROFILE_SQL = "WITH " + CLEAN_OBSERVATIONS_SQL + """,
 d AS (SELECT series_id, lower(trim(source)) AS source, (epoch_us(loaded_at) - epoch_us(ds))::DOUBLE / 3.6e9 AS delay
       FROM obs WHERE ds IS NOT NULL)
-SELECT series_id, source, count(*)::BIGINT AS rows, count_if(delay < 0)::BIGINT AS early_rows,
-       count_if(delay > 48)::BIGINT AS late_rows, quantile_cont(delay, 0.5) AS p50_hours,
+SELECT series_id, source, count(*)::BIGINT AS rows, count_if(coalesce(delay < 0, false))::BIGINT AS early_rows,
+       count_if(coalesce(delay > 48, false))::BIGINT AS late_rows, quantile_cont(delay, 0.5) AS p50_hours,
        quantile_cont(delay, 0.95) AS p95_hours, max(delay) AS max_hours
 FROM d GROUP BY series_id, source
 """
@@ -197,10 +199,10 @@ def monthly_quality_trend(spark: SparkSession, root: str) -> DataFrame:
 
 MONTHLY_QUALITY_TREND_SQL = "WITH " + CLEAN_OBSERVATIONS_SQL + """
 SELECT date_trunc('month', ds)::DATE AS month, count(*)::BIGINT AS rows,
-       count_if(y IS NULL)::DOUBLE / count(*) AS missing_y_share,
-       count_if(price IS NULL)::DOUBLE / count(*) AS missing_price_share,
-       count_if(y < 0)::DOUBLE / count(*) AS negative_y_share,
-       count_if(price < 80 OR price > 120)::DOUBLE / count(*) AS price_range_share,
+       count_if(coalesce(y IS NULL, false))::DOUBLE / count(*) AS missing_y_share,
+       count_if(coalesce(price IS NULL, false))::DOUBLE / count(*) AS missing_price_share,
+       count_if(coalesce(y < 0, false))::DOUBLE / count(*) AS negative_y_share,
+       count_if(coalesce(price < 80 OR price > 120, false))::DOUBLE / count(*) AS price_range_share,
        count(DISTINCT series_id)::BIGINT AS distinct_series
 FROM obs GROUP BY 1
 """

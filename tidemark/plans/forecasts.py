@@ -159,8 +159,8 @@ def forecast_error_by_horizon(spark: SparkSession, root: str) -> DataFrame:
 FORECAST_ERROR_BY_HORIZON_SQL = ALIGNED_FORECASTS_SQL + """
 SELECT model_version, horizon_days, count(*)::BIGINT AS n, avg(abs(error)) AS mae, sqrt(avg(error * error)) AS rmse,
        avg(error) AS bias,
-       count_if(yhat_lower <= y AND y <= yhat_upper AND yhat_lower <= yhat_upper)::DOUBLE
-         / nullif(count_if(yhat_lower IS NOT NULL AND yhat_upper IS NOT NULL AND yhat_lower <= yhat_upper), 0) AS coverage
+       count_if(coalesce(yhat_lower <= y AND y <= yhat_upper AND yhat_lower <= yhat_upper, false))::DOUBLE
+         / nullif(count_if(coalesce(yhat_lower IS NOT NULL AND yhat_upper IS NOT NULL AND yhat_lower <= yhat_upper, false)), 0) AS coverage
 FROM aligned GROUP BY model_version, horizon_days
 """
 
@@ -204,7 +204,7 @@ def fit_forecast(spark: SparkSession, root: str) -> DataFrame:
     scored = fc.predict(inputs, model, price="price_filled", promotion="promotion_filled")
     return scored.select(
         "obs_id", "series_id", "ds", "period", "y", "yhat",
-        (F.col("yhat") * F.coalesce(F.col("price"), F.lit(0.0))).alias("predicted_revenue"),
+        (F.col("yhat") * F.col("price")).alias("predicted_revenue"),
     )
 
 

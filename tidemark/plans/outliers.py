@@ -76,3 +76,11 @@ def approx_distinct_days(spark: SparkSession, root: str) -> DataFrame:
         F.approx_count_distinct(F.to_date("ds"), 0.01).alias("days"),
         F.approx_count_distinct("ds", 0.01).alias("readings"),
     )
+
+
+def isolation_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Current rows whose isolation-forest score on y exceeds the 99.5th percentile of baseline scores."""
+    from tidemark.operators.isolation import isolation_outliers as forest_outliers
+
+    split = split_observations(spark, root, ["ds", "y"])
+    return forest_outliers(split)

@@ -96,8 +96,8 @@ def bad_cell_count(spark: SparkSession, root: str) -> DataFrame:
 
 BAD_CELL_COUNT_SQL = SPLIT_OBSERVATIONS_SQL + """
 SELECT series_id,
-  (count_if(ds IS NULL) + count_if(y IS NULL) + count_if(price IS NULL) + count_if(y < 0))::BIGINT AS bad_cells_3,
-  (count_if(ds IS NULL) + count_if(y IS NULL) + count_if(y < 0))::BIGINT AS bad_cells_2
+  (count_if(coalesce(ds IS NULL, false)) + count_if(coalesce(y IS NULL, false)) + count_if(coalesce(price IS NULL, false)) + count_if(coalesce(y < 0, false)))::BIGINT AS bad_cells_3,
+  (count_if(coalesce(ds IS NULL, false)) + count_if(coalesce(y IS NULL, false)) + count_if(coalesce(y < 0, false)))::BIGINT AS bad_cells_2
 FROM cur GROUP BY series_id
 """
 
@@ -154,7 +154,7 @@ long AS (
   UNION ALL SELECT series_id, period, 'promotion', promotion::DOUBLE FROM split
 )
 SELECT series_id, period, column_name,
-       count(*)::BIGINT AS count, count_if(value IS NULL)::BIGINT AS missing,
+       count(*)::BIGINT AS count, count_if(coalesce(value IS NULL, false))::BIGINT AS missing,
        count(DISTINCT value)::BIGINT AS distinct, min(value) AS min,
        quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3,
        max(value) AS max, avg(value) AS mean, stddev_samp(value) AS stddev
@@ -190,8 +190,8 @@ flags AS (
   FROM rc LEFT JOIN rep ON rc.kind = 'unique' AND rc.series_id = rep.series_id AND rc.rule_id = rep.rule_id AND rc.txt = rep.txt
 ),
 results AS (
-  SELECT series_id, rule_id, count(*)::BIGINT AS element_count, count_if(is_null)::BIGINT AS missing_count,
-         count_if(flagged)::BIGINT AS unexpected_count
+  SELECT series_id, rule_id, count(*)::BIGINT AS element_count, count_if(coalesce(is_null, false))::BIGINT AS missing_count,
+         count_if(coalesce(flagged, false))::BIGINT AS unexpected_count
   FROM flags GROUP BY series_id, rule_id
 )
 """
@@ -203,10 +203,10 @@ FROM results
 """
 
 SUITE_SUMMARY_SQL = SPLIT_OBSERVATIONS_SQL + _RULES_CTE + """
-SELECT series_id, count(*)::BIGINT AS evaluated, count_if(unexpected_count = 0)::BIGINT AS passed,
-       (count(*) - count_if(unexpected_count = 0))::BIGINT AS failed,
-       100.0 * count_if(unexpected_count = 0) / count(*) AS success_percent,
-       count(*) = count_if(unexpected_count = 0) AS success
+SELECT series_id, count(*)::BIGINT AS evaluated, count_if(coalesce(unexpected_count = 0, false))::BIGINT AS passed,
+       (count(*) - count_if(coalesce(unexpected_count = 0, false)))::BIGINT AS failed,
+       100.0 * count_if(coalesce(unexpected_count = 0, false)) / count(*) AS success_percent,
+       count(*) = count_if(coalesce(unexpected_count = 0, false)) AS success
 FROM results GROUP BY series_id
 """
 

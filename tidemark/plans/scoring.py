@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import normalized_text, strip_text
+
 from tidemark.operators import drift as dr
 from tidemark.operators import outliers as ol
 from tidemark.operators import rules as rl
@@ -164,7 +166,7 @@ def score_detectors(spark: SparkSession, root: str) -> DataFrame:
     expected = simple.unionByName(dup)
     types = ("missing_y", "missing_price", "duplicate_ds", "price_range")
     findings = table(spark, root, "run_findings")
-    found = findings.select("run_key", "problem_type", F.trim("item").alias("item")).distinct()
+    found = findings.select("run_key", "problem_type", strip_text("item").alias("item")).distinct()
     m = sc.match_detections(expected, found, findings.select("run_key"), types)
     return m.select(
         "run_key", "problem_type", "expected", "found", "true_positives", "false_positives",
@@ -207,7 +209,7 @@ def drift_detection_scores(spark: SparkSession, root: str) -> DataFrame:
     verdicts = dr.ks_drift(dr.ks_statistic(split, keys=[]), keys=[])
     expected = verdicts.where(F.col("drifted")).select(F.col("feature").alias("item"), F.lit("drift").alias("problem_type"))
     findings = table(spark, root, "run_findings").where(F.col("problem_type") == "drift")
-    found = findings.select("run_key", "problem_type", F.lower(F.trim("item")).alias("item")).where(
+    found = findings.select("run_key", "problem_type", normalized_text("item").alias("item")).where(
         F.col("item").isin(*sc.FEATURES)
     ).distinct()
     m = sc.match_detections(expected, found, findings.select("run_key"), ["drift"])

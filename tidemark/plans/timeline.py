@@ -36,10 +36,10 @@ def split_summary(spark: SparkSession, root: str) -> DataFrame:
 SPLIT_SUMMARY_SQL = SPLIT_OBSERVATIONS_SQL + """
 SELECT series_id,
        count(*)::BIGINT AS total_rows,
-       count_if(period = 'baseline')::BIGINT AS baseline_rows,
-       count_if(period = 'current')::BIGINT AS current_rows,
-       100.0 * count_if(period = 'baseline') / count(*) AS baseline_percent,
-       100.0 * count_if(period = 'current') / count(*) AS current_percent,
+       count_if(coalesce(period = 'baseline', false))::BIGINT AS baseline_rows,
+       count_if(coalesce(period = 'current', false))::BIGINT AS current_rows,
+       100.0 * count_if(coalesce(period = 'baseline', false)) / count(*) AS baseline_percent,
+       100.0 * count_if(coalesce(period = 'current', false)) / count(*) AS current_percent,
        min(CASE WHEN period = 'baseline' THEN ds END) AS baseline_start,
        max(CASE WHEN period = 'baseline' THEN ds END) AS baseline_end,
        min(CASE WHEN period = 'current' THEN ds END) AS current_start,
