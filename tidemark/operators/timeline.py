@@ -166,12 +166,16 @@ def fill_gaps(
     with_bucket = split.withColumn("_tm_b", F.floor(F.col("period_pos") / F.lit(bucket_rows)).cast("bigint"))
     part = [*keys, "period"]
     order = [F.col("period_pos").asc()]
+    # Both fills are running frames (the backward one over descending positions), so each
+    # window is one linear pass; a frame reaching to the partition's end would be quadratic.
     w_fwd = Window.partitionBy(*part, "_tm_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    w_bwd = Window.partitionBy(*part, "_tm_b").orderBy(*order).rowsBetween(0, Window.unboundedFollowing)
+    w_bwd = (
+        Window.partitionBy(*part, "_tm_b").orderBy(F.col("period_pos").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    )
     local = with_bucket
     for c in cols:
         local = local.withColumn(f"_tm_f_{c}", F.last(c, ignorenulls=True).over(w_fwd)).withColumn(
-            f"_tm_r_{c}", F.first(c, ignorenulls=True).over(w_bwd)
+            f"_tm_r_{c}", F.last(c, ignorenulls=True).over(w_bwd)
         )
     # Per bucket: last and first known value, to carry across bucket edges.
     edge_aggs = []
@@ -189,8 +193,8 @@ def fill_gaps(
             .alias(f"_tm_cf_{c}")
         )
         carry_cols.append(
-            F.first(f"_tm_bf_{c}", ignorenulls=True)
-            .over(wb.rowsBetween(1, Window.unboundedFollowing))
+            F.last(f"_tm_bf_{c}", ignorenulls=True)
+            .over(Window.partitionBy(*part).orderBy(F.col("_tm_b").desc()).rowsBetween(Window.unboundedPreceding, -1))
             .alias(f"_tm_cb_{c}")
         )
     carries = edges.select(*part, "_tm_b", *carry_cols)
