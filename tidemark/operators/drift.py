@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ks_limit_p_value, safe_ratio
@@ -185,18 +185,18 @@ def chunk_bins(
     keys: Sequence[str] = ("series_id",),
     bins: int = 10,
 ) -> DataFrame:
-    """``(keys..., feature, period, chunk, bin)`` per non-null value.
+    """``(keys..., feature, period, chunk, bin)`` for every row and feature.
 
     Binned features use ``bins`` equal-width bins over the series' baseline range, the
     maximum inside the last bin, plus bin -1 below and bin ``bins`` above. Categorical
-    features use their values. Rows of a binned feature whose baseline range is empty or
-    a single point get no bin.
+    features use their values. ``bin`` is NULL for a missing value and for a binned feature
+    whose baseline range is empty or a single point.
     """
     keys = list(keys)
     entries = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in [*binned, *categorical]]
-    long = chunked.select(*keys, "period", "chunk", F.inline(F.array(*entries))).where(F.col("value").isNotNull())
+    long = chunked.select(*keys, "period", "chunk", F.inline(F.array(*entries)))
     ranges = (
-        long.where((F.col("period") == BASELINE) & F.col("feature").isin(*binned))
+        long.where((F.col("period") == BASELINE) & F.col("feature").isin(*binned) & F.col("value").isNotNull())
         .groupBy(*keys, "feature")
         .agg(F.min("value").alias("_tm_lo"), F.max("value").alias("_tm_hi"))
     )
@@ -211,8 +211,10 @@ def chunk_bins(
         .cast("double")
     )
     is_binned = F.col("feature").isin(*binned) if binned else F.lit(False)
-    bin_col = F.when(is_binned, numeric_bin).otherwise(F.col("value"))
-    return with_range.select(*keys, "feature", "period", "chunk", bin_col.alias("bin"), "_tm_lo", "_tm_hi")
+    bin_col = F.when(F.col("value").isNull(), F.lit(None).cast("double")).when(is_binned, numeric_bin).otherwise(
+        F.col("value")
+    )
+    return with_range.select(*keys, "feature", "period", "chunk", bin_col.alias("bin"))
 
 
 def chunk_drift(
@@ -225,51 +227,49 @@ def chunk_drift(
     """Jensen-Shannon distance of each chunk's bin shares from the whole baseline's.
 
     One row per series, feature, period and chunk; NULL when the chunk or the baseline has
-    no values, or a binned feature's baseline range is a single point. Only the chunk's own
-    bins are joined to the baseline shares: baseline bins the chunk lacks add half their
-    share, so no grid of all bins is built.
+    no values, or a binned feature's baseline range is a single point.
+
+    The rows are aggregated once, to counts per chunk and bin; everything else works on that
+    table, whose size per series and feature is bounded by chunks times bins (chunks are a
+    fixed fraction of a period, so their number does not grow with the data). The baseline
+    share of a bin is a window sum over the chunks of that bin. Only the chunk's own bins
+    are scored against the baseline; baseline bins the chunk lacks add half their share.
     """
     keys = list(keys)
-    rows = chunk_bins(chunked, binned, categorical, keys, bins)
-    valid = rows.where(F.col("bin").isNotNull())
-    base = (
-        valid.where(F.col("period") == BASELINE)
-        .groupBy(*keys, "feature", "bin")
-        .agg(F.count(F.lit(1)).alias("_tm_bc"))
-    )
-    base_tot = base.groupBy(*keys, "feature").agg(F.sum("_tm_bc").alias("_tm_bn"))
-    base_share = base.join(base_tot, [*keys, "feature"]).select(
-        *keys, "feature", "bin", (F.col("_tm_bc") / F.col("_tm_bn")).alias("q")
+    counts = (
+        chunk_bins(chunked, binned, categorical, keys, bins)
+        .groupBy(*keys, "feature", "period", "chunk", "bin")
+        .agg(F.count(F.lit(1)).alias("_tm_cc"))
     )
-    chunk_counts = valid.groupBy(*keys, "feature", "period", "chunk", "bin").agg(F.count(F.lit(1)).alias("_tm_cc"))
-    chunk_tot = chunk_counts.groupBy(*keys, "feature", "period", "chunk").agg(F.sum("_tm_cc").alias("_tm_cn"))
-    shares = (
-        chunk_counts.join(chunk_tot, [*keys, "feature", "period", "chunk"])
-        .join(base_share, [*keys, "feature", "bin"], "left")
-        .withColumn("p", F.col("_tm_cc") / F.col("_tm_cn"))
-        .withColumn("q", F.coalesce(F.col("q"), F.lit(0.0)))
+    base_count = F.when(F.col("period") == BASELINE, F.col("_tm_cc")).otherwise(F.lit(0))
+    valid = F.col("bin").isNotNull()
+    per_bin = Window.partitionBy(*keys, "feature", "bin")
+    per_feature = Window.partitionBy(*keys, "feature")
+    per_chunk = Window.partitionBy(*keys, "feature", "period", "chunk")
+    shares = counts.select(
+        *keys, "feature", "period", "chunk", "bin", "_tm_cc",
+        F.sum(base_count).over(per_bin).alias("_tm_bc"),
+        F.sum(F.when(valid, base_count).otherwise(F.lit(0))).over(per_feature).alias("_tm_bn"),
+        F.sum(F.when(valid, F.col("_tm_cc")).otherwise(F.lit(0))).over(per_chunk).alias("_tm_cn"),
     )
+    p = safe_ratio(F.col("_tm_cc"), F.col("_tm_cn"))
+    q = safe_ratio(F.col("_tm_bc"), F.col("_tm_bn"))
     js = shares.groupBy(*keys, "feature", "period", "chunk").agg(
-        F.sum(_js_term(F.col("p"), F.col("q"))).alias("_tm_inside"),
-        F.sum("q").alias("_tm_q_inside"),
+        F.sum(F.when(valid, _js_term(p, q))).alias("_tm_inside"),
+        F.sum(F.when(valid, q)).alias("_tm_q_inside"),
+        F.max("_tm_bn").alias("_tm_bn"),
+        F.max("_tm_cn").alias("_tm_cn"),
     )
-    js = js.join(base_tot, [*keys, "feature"], "left").select(
+    return js.select(
         *keys,
         "feature",
         "period",
         "chunk",
         F.when(
-            F.col("_tm_bn") > 0,
+            (F.col("_tm_bn") > 0) & (F.col("_tm_cn") > 0),
             F.sqrt(F.greatest(F.col("_tm_inside") + F.lit(0.5) * (F.lit(1.0) - F.col("_tm_q_inside")), F.lit(0.0))),
         ).alias("distance"),
     )
-    all_features = [*binned, *categorical]
-    grid = chunked.select(*keys, "period", "chunk").distinct().select(
-        *keys, "period", "chunk", F.explode(F.array(*[F.lit(c) for c in all_features])).alias("feature")
-    )
-    return grid.join(js, [*keys, "feature", "period", "chunk"], "left").select(
-        *keys, "feature", "period", "chunk", "distance"
-    )
 
 
 def limit_alerts(
