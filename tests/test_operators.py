@@ -164,3 +164,43 @@ def test_ks_disjoint_is_one(spark):
 def test_empty_period_gives_null_statistic(spark):
     stats = dr.ks_statistic(_two_periods(spark, [1, 2, 3], []), features=["y"]).collect()[0]
     assert stats["statistic"] is None and stats["n_current"] == 0
+
+
+def test_band_coverage_counts_each_kind_of_band(spark):
+    # Actuals on both edges, inside, below, above, plus a missing and an inverted band.
+    rows = [
+        (1, "m", 10.0, 8.0, 12.0),
+        (1, "m", 8.0, 8.0, 12.0),
+        (1, "m", 12.0, 8.0, 12.0),
+        (1, "m", 7.0, 8.0, 12.0),
+        (1, "m", 13.0, 8.0, 12.0),
+        (1, "m", 10.0, None, 12.0),
+        (1, "m", 10.0, 12.0, 8.0),
+        (2, "m", 10.0, None, None),
+    ]
+    df = spark.createDataFrame(rows, "series_id long, model_version string, y double, yhat_lower double, yhat_upper double")
+    got = {r["series_id"]: r for r in pf.band_coverage(df).collect()}
+    one = got[1]
+    assert (one["n"], one["null_bands"], one["inverted_bands"], one["usable"]) == (7, 1, 1, 5)
+    assert (one["inside"], one["below"], one["above"]) == (3, 1, 1)
+    assert one["coverage"] == pytest.approx(0.6)
+    assert got[2]["usable"] == 0 and got[2]["coverage"] is None
+
+
+def test_freshness_marks_lagging_and_silent_series(spark):
+    from tidemark.operators.feed import freshness
+
+    utc = dt.timezone.utc
+    obs = spark.createDataFrame(
+        [
+            (1, 1, _day(20), dt.datetime(2024, 1, 21, 6, tzinfo=utc)),
+            (2, 2, _day(2), dt.datetime(2024, 1, 3, 6, tzinfo=utc)),
+            (3, 2, None, dt.datetime(2024, 1, 22, 6, tzinfo=utc)),
+        ],
+        "obs_id long, series_id long, ds timestamp_ntz, loaded_at timestamp",
+    )
+    series = spark.createDataFrame([(1,), (2,), (3,)], "series_id long")
+    got = {r["series_id"]: r for r in freshness(obs, series, stale_days=7).collect()}
+    assert (got[1]["days_behind"], got[1]["stale"]) == (2, False)
+    assert (got[2]["days_behind"], got[2]["stale"], got[2]["dated_rows"]) == (20, True, 1)
+    assert got[3]["last_ds"] is None and got[3]["stale"] is True and got[3]["dated_rows"] == 0

@@ -123,3 +123,28 @@ def adstock(ordered: DataFrame, col: str = "promotion", decay: float = 0.7, keys
     values = F.collect_list("_tm_x").over(w)
     carried = F.aggregate(values, F.lit(0.0), lambda acc, v: acc * F.lit(decay) + v)
     return both.withColumn("adstock", carried).where(F.col("_tm_own")).drop("_tm_x", "_tm_b", "_tm_own")
+
+
+def freshness(obs: DataFrame, series: DataFrame, stale_days: int = 7) -> DataFrame:
+    """Per catalogued series, how far its latest observed time lags the feed's latest load.
+
+    ``days_behind`` is whole days from the series' latest ``ds`` to the latest ``loaded_at``
+    of the whole feed; a series is ``stale`` when it lags more than ``stale_days`` or has no
+    dated row at all. Both maxima aggregate map-side; the feed's latest load is one row, so
+    joining it is a broadcast of a single row.
+    """
+    dated = obs.where(F.col("ds").isNotNull())
+    last = dated.groupBy("series_id").agg(F.max("ds").alias("last_ds"), F.count(F.lit(1)).alias("dated_rows"))
+    feed_latest = obs.agg(F.max("loaded_at").alias("feed_latest")).withColumn("_tm_k", F.lit(1))
+    ds_micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("last_ds"))
+    behind = F.floor((F.unix_micros("feed_latest") - ds_micros) / F.lit(86_400_000_000)).cast("bigint")
+    out = series.select("series_id").join(last, "series_id", "left").withColumn("_tm_k", F.lit(1))
+    out = out.join(F.broadcast(feed_latest), "_tm_k").drop("_tm_k")
+    return out.select(
+        "series_id",
+        "last_ds",
+        F.coalesce(F.col("dated_rows"), F.lit(0)).cast("bigint").alias("dated_rows"),
+        "feed_latest",
+        behind.alias("days_behind"),
+        F.coalesce(behind > F.lit(stale_days), F.lit(True)).alias("stale"),
+    )

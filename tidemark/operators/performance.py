@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import safe_ratio
 from tidemark.operators.drift import limit_alerts
 from tidemark.operators.ordering import exact_quantiles
 from tidemark.operators.timeline import CURRENT, chunk_rows, time_split
@@ -89,3 +90,27 @@ def prediction_interval(aligned: DataFrame, keys: Sequence[str] = ("series_id",)
         (F.col("yhat") + F.col("r_low")).alias("lower"),
         (F.col("yhat") + F.col("r_high")).alias("upper"),
     )
+
+
+def band_coverage(aligned: DataFrame, keys: Sequence[str] = ("series_id", "model_version")) -> DataFrame:
+    """How often the actual falls inside the stored forecast band, per ``keys``.
+
+    Rows whose band has a missing edge count as ``null_bands``, rows whose lower edge lies
+    above the upper as ``inverted_bands``; coverage is the share of the remaining rows with
+    ``yhat_lower <= y <= yhat_upper`` (NULL when none remain). A well-calibrated 80% band
+    covers about 0.8.
+    """
+    lo, hi, y = F.col("yhat_lower"), F.col("yhat_upper"), F.col("y")
+    missing = lo.isNull() | hi.isNull()
+    usable = ~missing & (lo <= hi)
+    inside = usable & (y >= lo) & (y <= hi)
+    agg = aligned.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(missing).alias("null_bands"),
+        F.count_if(~missing & (lo > hi)).alias("inverted_bands"),
+        F.count_if(usable).alias("usable"),
+        F.count_if(inside).alias("inside"),
+        F.count_if(usable & (y < lo)).alias("below"),
+        F.count_if(usable & (y > hi)).alias("above"),
+    )
+    return agg.withColumn("coverage", safe_ratio(F.col("inside"), F.col("usable")))

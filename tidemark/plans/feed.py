@@ -229,6 +229,24 @@ WHERE o.price IS NOT NULL AND (o.price < coalesce(d.price_low, 80.0) OR o.price
 """
 
 
+def series_freshness(spark: SparkSession, root: str, stale_days: int = 7) -> DataFrame:
+    """Per catalogued series, days its latest observation lags the feed's latest load."""
+    obs = observations(spark, root).select("obs_id", "series_id", "ds", "loaded_at")
+    return fd.freshness(obs, table(spark, root, "demand_series"), stale_days)
+
+
+SERIES_FRESHNESS_SQL = "WITH " + CLEAN_OBSERVATIONS_SQL + """,
+last AS (SELECT series_id, max(ds) AS last_ds, count(*) AS dated_rows FROM obs WHERE ds IS NOT NULL GROUP BY series_id),
+latest AS (SELECT max(loaded_at) AS feed_latest FROM observations),
+j AS (
+  SELECT d.series_id, l.last_ds, coalesce(l.dated_rows, 0)::BIGINT AS dated_rows, latest.feed_latest,
+         floor((epoch_us(latest.feed_latest) - epoch_us(l.last_ds)) / 86400000000)::BIGINT AS days_behind
+  FROM demand_series d LEFT JOIN last l USING (series_id), latest
+)
+SELECT *, coalesce(days_behind > 7, true) AS stale FROM j
+"""
+
+
 def calendar_effect(spark: SparkSession, root: str) -> DataFrame:
     """Holiday effect regressor of every observation day."""
     return observations(spark, root).select("obs_id", "ds", calendar_effect_col("ds").alias("effect"))

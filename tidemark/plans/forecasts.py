@@ -48,6 +48,25 @@ FROM aligned GROUP BY series_id, model_version
 """
 
 
+def forecast_band_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of actuals inside the stored forecast band per series and model version."""
+    return pf.band_coverage(aligned(spark, root), ["series_id", "model_version"])
+
+
+FORECAST_BAND_COVERAGE_SQL = ALIGNED_FORECASTS_SQL + """
+SELECT series_id, model_version, count(*)::BIGINT AS n,
+       count_if(yhat_lower IS NULL OR yhat_upper IS NULL)::BIGINT AS null_bands,
+       count_if(yhat_lower > yhat_upper)::BIGINT AS inverted_bands,
+       count_if(yhat_lower <= yhat_upper)::BIGINT AS usable,
+       count_if(yhat_lower <= yhat_upper AND y BETWEEN yhat_lower AND yhat_upper)::BIGINT AS inside,
+       count_if(yhat_lower <= yhat_upper AND y < yhat_lower)::BIGINT AS below,
+       count_if(yhat_lower <= yhat_upper AND y > yhat_upper)::BIGINT AS above,
+       count_if(yhat_lower <= yhat_upper AND y BETWEEN yhat_lower AND yhat_upper)::DOUBLE
+         / nullif(count_if(yhat_lower <= yhat_upper), 0) AS coverage
+FROM aligned GROUP BY series_id, model_version
+"""
+
+
 def chunk_metrics(spark: SparkSession, root: str) -> DataFrame:
     """MAE and RMSE per chunk of aligned forecasts, baseline and current."""
     return pf.chunk_metrics(aligned(spark, root))
