@@ -121,6 +121,17 @@ def enabled_rules(rules: DataFrame, suite: str = "default") -> DataFrame:
     )
 
 
+def rule_columns(rules: DataFrame, available: Sequence[str] = OBSERVATION_COLUMNS) -> list[str]:
+    """The columns among ``available`` that some rule of ``rules`` (from ``enabled_rules``) tests.
+
+    A rule catalogue is configuration, one row per rule, so its distinct column names are
+    read on the driver; the rows are then projected to those columns before anything is
+    shuffled, and a long text column no rule tests is never read.
+    """
+    named = {row[0] for row in rules.select("column_name").distinct().collect()}
+    return [c for c in available if c in named]
+
+
 def cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Unpivot ``columns`` of ``rows`` into ``(keep..., column_name, value_text, value_num)``."""
     numeric = {f.name for f in rows.schema.fields if isinstance(f.dataType, T.NumericType)}

@@ -104,10 +104,8 @@ FROM cur GROUP BY series_id
 
 def rule_flags_for(spark: SparkSession, root: str, suite: str = "default") -> DataFrame:
     """Every enabled rule of ``suite`` evaluated on every current row."""
-    cur = current_rows(
-        split_observations(spark, root, ["ds", "y", "price", "promotion", "source", "loaded_at", "comment"])
-    )
     rules = rl.enabled_rules(table(spark, root, "quality_rules"), suite)
+    cur = current_rows(split_observations(spark, root, ["ds", *rl.rule_columns(rules)]))
     return rl.rule_flags(cur, rules)
 
 
