@@ -204,3 +204,28 @@ def test_freshness_marks_lagging_and_silent_series(spark):
     assert (got[1]["days_behind"], got[1]["stale"]) == (2, False)
     assert (got[2]["days_behind"], got[2]["stale"], got[2]["dated_rows"]) == (20, True, 1)
     assert got[3]["last_ds"] is None and got[3]["stale"] is True and got[3]["dated_rows"] == 0
+
+
+def test_feed_reader_takes_json_arrays_and_refuses_files_without_y(spark, tmp_path):
+    import json
+
+    from tidemark.sources.files import MissingColumnsError, read_feed
+
+    records = [
+        {"obs_id": 1, "series_id": 7, "ds": "2024-01-02", "y": 5.0, "price": 99.5, "promotion": 0,
+         "source": " pos ", "loaded_at": "2024-01-03T01:02:03.000004Z", "comment": ""},
+        {"obs_id": 2, "series_id": 7, "ds": "2024-01-03", "y": "NaN", "price": None, "promotion": 1,
+         "source": "EDI", "loaded_at": "2024-01-04T00:00:00Z", "comment": None},
+    ]
+    good = tmp_path / "good"
+    good.mkdir()
+    (good / "part.json").write_text(json.dumps(records, indent=2))
+    rows = {r["obs_id"]: r for r in read_feed(spark, str(good), "json_array").collect()}
+    assert rows[1]["ds"] == dt.datetime(2024, 1, 2) and rows[1]["source"] == " pos " and rows[1]["comment"] == ""
+    assert rows[1]["loaded_at"].microsecond == 4
+    assert rows[2]["y"] is None and rows[2]["price"] is None and rows[2]["promotion"] == 1
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "part.json").write_text(json.dumps([{k: v for k, v in r.items() if k != "y"} for r in records], indent=2))
+    with pytest.raises(MissingColumnsError):
+        read_feed(spark, str(bad), "json_array")
