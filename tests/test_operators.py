@@ -137,7 +137,7 @@ def test_positions_do_not_depend_on_partitioning(spark):
 
 def test_exact_quantiles_interpolate(spark):
     df = spark.createDataFrame([(1, i, float(v)) for i, v in enumerate([1, 2, 3, 10])], "k long, id long, v double")
-    q = exact_quantiles(df, ["k"], "v", "id", {"q1": 0.25, "q3": 0.75}).collect()[0]
+    q = exact_quantiles(df, ["k"], "v", {"q1": 0.25, "q3": 0.75}).collect()[0]
     assert (q["q1"], q["q3"]) == (1.75, 4.75)
 
 

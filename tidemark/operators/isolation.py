@@ -175,6 +175,6 @@ def isolation_outliers(
     keys = list(keys)
     forest = fit_forest(split.where(F.col("period") == BASELINE), keys, value, key, trees, sample, seed)
     scored = score_rows(split, forest, keys, value, key, trees).join(split.select(key, "period"), key)
-    cut = exact_quantiles(scored.where(F.col("period") == BASELINE), keys, "score", key, {"threshold": percentile}).drop("k")
+    cut = exact_quantiles(scored.where(F.col("period") == BASELINE), keys, "score", {"threshold": percentile}).drop("k")
     cur = scored.where(F.col("period") == CURRENT).join(cut, keys, "left")
     return cur.select(*keys, key, value, "score", "threshold", (F.col("score") > F.col("threshold")).alias("outlier"))

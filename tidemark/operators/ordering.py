@@ -159,38 +159,39 @@ def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
-    tie: str,
     probs: dict[str, float],
 ) -> DataFrame:
     """Exact quantiles with linear interpolation (position ``p * (k - 1)`` among ``k`` values).
 
-    Works by ranking the values (scalable, see module doc) and interpolating between the two
-    order statistics around each position, so no group is ever held in one aggregate buffer.
-    Rows with a NULL ``value`` are ignored. Returns one row per ``keys`` group with ``k`` and one
-    column per entry of ``probs``.
+    The values are first counted per distinct value (a map-side aggregation), and the counts
+    are cumulated in value order with ``running_totals``; the copies of a value then hold the
+    0-based ranks ``cum - count`` to ``cum - 1``. Each quantile interpolates between the values
+    holding the two ranks around its position. Only distinct values are sorted and no group
+    is held in one aggregate buffer. Rows with a NULL ``value`` are ignored. Returns one row
+    per ``keys`` group with ``k`` and one column per entry of ``probs``.
     """
     keys = list(keys)
-    vals = df.select(*keys, value, tie).where(F.col(value).isNotNull())
-    ranked = sequence_rows(vals, keys, [F.col(value), F.col(tie)], pos_col="_tm_r", count_col="_tm_k")
-    picks = []
-    for name, p in probs.items():
-        pos = F.lit(float(p)) * (F.col("_tm_k") - 1)
-        ranked = ranked.withColumn(f"_tm_lo_{name}", F.floor(pos)).withColumn(
-            f"_tm_fr_{name}", pos - F.floor(pos)
-        )
-        picks.append(name)
+    counts = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*keys, value)
+        .agg(F.count(F.lit(1)).alias("_tm_c"))
+    )
+    cum = running_totals(counts, keys, [value], ["_tm_c"])
+    first = F.col("cum__tm_c") - F.col("_tm_c")
+    last = F.col("cum__tm_c") - F.lit(1)
+    k = F.col("total__tm_c")
+
+    def holds(rank: Column) -> Column:
+        return (first <= rank) & (rank <= last)
+
     needed = F.lit(False)
-    for name in picks:
-        lo = F.col(f"_tm_lo_{name}")
-        needed = needed | (F.col("_tm_r") == lo) | (F.col("_tm_r") == lo + 1)
-    near = ranked.where(needed)
-    aggs = [F.max("_tm_k").alias("k")]
-    for name in picks:
-        lo = F.col(f"_tm_lo_{name}")
-        v_lo = F.max(F.when(F.col("_tm_r") == lo, F.col(value)))
-        v_hi = F.max(F.when(F.col("_tm_r") == lo + 1, F.col(value)))
-        frac = F.max(F.col(f"_tm_fr_{name}"))
-        aggs.append(
-            F.when(frac == 0, v_lo).otherwise(v_lo + frac * (v_hi - v_lo)).alias(name)
-        )
-    return near.groupBy(*keys).agg(*aggs)
+    aggs = [F.max(k).alias("k")]
+    for name, p in probs.items():
+        pos = F.lit(float(p)) * (k - 1)
+        lo = F.floor(pos)
+        needed = needed | holds(lo) | holds(lo + 1)
+        v_lo = F.max(F.when(holds(lo), F.col(value)))
+        v_hi = F.max(F.when(holds(lo + 1), F.col(value)))
+        frac = F.max(pos - lo)
+        aggs.append(F.when(frac == 0, v_lo).otherwise(v_lo + frac * (v_hi - v_lo)).alias(name))
+    return cum.where(needed).groupBy(*keys).agg(*aggs)

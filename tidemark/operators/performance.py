@@ -78,7 +78,7 @@ def chunk_metric_means(metrics: DataFrame, keys: Sequence[str] = ("series_id", "
 
 def residual_band(aligned: DataFrame, keys: Sequence[str] = ("series_id",), low: float = 0.1, high: float = 0.9) -> DataFrame:
     """Exact ``low`` and ``high`` quantiles of the error per group (``r10`` and ``r90`` by default)."""
-    return exact_quantiles(aligned, keys, "error", "fc_id", {"r_low": low, "r_high": high}).drop("k")
+    return exact_quantiles(aligned, keys, "error", {"r_low": low, "r_high": high}).drop("k")
 
 
 def prediction_interval(aligned: DataFrame, keys: Sequence[str] = ("series_id",), low: float = 0.1, high: float = 0.9) -> DataFrame:

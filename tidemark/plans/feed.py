@@ -125,7 +125,7 @@ def arrival_delay_profile(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("delay") > 48).alias("late_rows"),
         F.max("delay").alias("max_hours"),
     )
-    q = exact_quantiles(d, keys, "delay", "obs_id", {"p50_hours": 0.5, "p95_hours": 0.95}).drop("k")
+    q = exact_quantiles(d, keys, "delay", {"p50_hours": 0.5, "p95_hours": 0.95}).drop("k")
     return basic.join(q, keys, "left").select(
         *keys, "rows", "early_rows", "late_rows", "p50_hours", "p95_hours", "max_hours"
     )
@@ -271,7 +271,7 @@ def price_effect(spark: SparkSession, root: str, elasticity: float = -1.5) -> Da
     """Demand response to price relative to the series' median price, elasticity -1.5."""
     obs = observations(spark, root).select("obs_id", "series_id", "price")
     positive = obs.where(F.col("price") > 0)
-    ref = exact_quantiles(positive, ["series_id"], "price", "obs_id", {"ref": 0.5}).drop("k")
+    ref = exact_quantiles(positive, ["series_id"], "price", {"ref": 0.5}).drop("k")
     joined = obs.join(ref, "series_id", "left")
     effect = F.when(
         (F.col("price") > 0) & F.col("ref").isNotNull(),

@@ -138,7 +138,7 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
     )
-    q = exact_quantiles(long, [*keys, "column_name"], "value", "obs_id", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    q = exact_quantiles(long, [*keys, "column_name"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     out = basic.join(q.drop("k"), [*keys, "column_name"], "left")
     return out.select(
         *keys, "column_name", "count", "missing", "distinct", "min", "q1", "median", "q3", "max", "mean", "stddev"
