@@ -229,3 +229,37 @@ def test_feed_reader_takes_json_arrays_and_refuses_files_without_y(spark, tmp_pa
     (bad / "part.json").write_text(json.dumps([{k: v for k, v in r.items() if k != "y"} for r in records], indent=2))
     with pytest.raises(MissingColumnsError):
         read_feed(spark, str(bad), "json_array")
+
+
+def test_drift_onset_matches_a_scan_of_the_alerts(spark, small_root):
+    from tidemark.plans import drift as plan
+
+    alerts = plan.chunk_drift_alerts(spark, small_root).toPandas()
+    got = {(r["series_id"], r["feature"]): r for r in plan.drift_onset(spark, small_root).collect()}
+    assert len(got) == alerts.groupby(["series_id", "feature"]).ngroups
+    for (sid, feature), g in alerts.groupby(["series_id", "feature"]):
+        row = got[(sid, feature)]
+        fired = g[g["alert"].fillna(False).astype(bool)].sort_values("chunk")
+        assert row["chunks"] == g["distance"].notna().sum()
+        assert row["alerts"] == len(fired)
+        if fired.empty:
+            assert row["onset_chunk"] is None and row["onset_distance"] is None
+        else:
+            assert row["onset_chunk"] == fired["chunk"].iloc[0]
+            assert row["onset_distance"] == pytest.approx(fired["distance"].iloc[0])
+            assert row["onset_limit"] == pytest.approx(fired["upper"].iloc[0])
+
+
+def test_drift_onset_on_hand_made_alerts(spark):
+    rows = [
+        (1, "y", 0, 0.1, 0.5, False),
+        (1, "y", 1, 0.7, 0.5, True),
+        (1, "y", 2, 0.9, 0.5, True),
+        (1, "price", 0, None, None, None),
+        (1, "price", 1, 0.2, 0.5, False),
+    ]
+    df = spark.createDataFrame(rows, "series_id long, feature string, chunk long, distance double, upper double, alert boolean")
+    got = {r["feature"]: r for r in dr.drift_onset(df).collect()}
+    assert (got["y"]["chunks"], got["y"]["alerts"], got["y"]["onset_chunk"]) == (3, 2, 1)
+    assert got["y"]["onset_distance"] == pytest.approx(0.7)
+    assert (got["price"]["chunks"], got["price"]["alerts"], got["price"]["onset_chunk"]) == (1, 0, None)

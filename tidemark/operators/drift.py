@@ -321,3 +321,22 @@ def drift_alert_summary(alerts: DataFrame, keys: Sequence[str] = ("series_id",))
         F.sort_array(F.collect_list(F.when(F.col("_tm_n") > 0, F.col("feature")))).alias("drifted"),
         F.count_if(F.col("_tm_n") > 0).alias("drifted_count"),
     )
+
+
+def drift_onset(alerts: DataFrame, keys: Sequence[str] = ("series_id",)) -> DataFrame:
+    """When a shift began: per series and feature, the first current chunk that alerts.
+
+    ``alerts`` is the output of ``chunk_drift_alerts``. Adds the number of current chunks
+    scored, how many alerted, and the first alerting chunk with its distance and limit
+    (all NULL when no chunk alerts). Chunks are a fixed fraction of a period, so each group
+    holds a handful of rows.
+    """
+    keys = list(keys)
+    onset_key = F.when(F.col("alert"), F.col("chunk"))
+    return alerts.groupBy(*keys, "feature").agg(
+        F.count(F.col("distance")).alias("chunks"),
+        F.count_if(F.col("alert")).alias("alerts"),
+        F.min(onset_key).alias("onset_chunk"),
+        F.min_by(F.col("distance"), onset_key).alias("onset_distance"),
+        F.min_by(F.col("upper"), onset_key).alias("onset_limit"),
+    )

@@ -107,12 +107,15 @@ def default_rules(spark) -> DataFrame:
     )
 
 
-def enabled_rules(rules: DataFrame, suite: str = "default") -> DataFrame:
-    """Rules of ``suite`` not switched off, with the column name trimmed and lower-cased."""
-    return rules.where(
-        (F.col("suite") == F.lit(suite)) & F.coalesce(F.col("enabled"), F.lit(True))
-    ).select(
+def enabled_rules(rules: DataFrame, suite: str | None = "default") -> DataFrame:
+    """Rules of ``suite`` (of every suite when None) not switched off, with the column name
+    trimmed and lower-cased."""
+    wanted = F.coalesce(F.col("enabled"), F.lit(True))
+    if suite is not None:
+        wanted = wanted & (F.col("suite") == F.lit(suite))
+    return rules.where(wanted).select(
         "rule_id",
+        "suite",
         F.lower(F.trim(F.col("rule_kind"))).alias("rule_kind"),
         F.lower(F.trim(F.col("column_name"))).alias("column_name"),
         F.col("low").cast("double").alias("low"),
@@ -229,3 +232,20 @@ def violation_samples(flags: DataFrame, keys: Sequence[str] = ("series_id",), n:
     w = Window.partitionBy(*keys, "rule_id").orderBy(F.col("row_pos").asc())
     ranked = flags.where(F.col("flagged")).withColumn("_tm_rank", F.row_number().over(w))
     return ranked.where(F.col("_tm_rank") <= n).select(*keys, "rule_id", "obs_id", "row_pos", "value_text")
+
+
+def suite_comparison(results: DataFrame, rules: DataFrame, keys: Sequence[str] = ("series_id",)) -> DataFrame:
+    """Per series and suite: rules evaluated, passed and failed, and the sorted failed rule ids.
+
+    ``results`` is ``validate`` over the rules of several suites, ``rules`` those rules
+    (``enabled_rules(..., suite=None)``). The catalogue is small, so it is broadcast, and the
+    failed-rule lists are bounded by the number of rules in a suite.
+    """
+    keys = list(keys)
+    tagged = results.join(F.broadcast(rules.select("rule_id", "suite")), "rule_id")
+    return tagged.groupBy(*keys, "suite").agg(
+        F.count(F.lit(1)).alias("evaluated"),
+        F.count_if(F.col("success")).alias("passed"),
+        F.count_if(~F.col("success")).alias("failed"),
+        F.sort_array(F.collect_list(F.when(~F.col("success"), F.col("rule_id")))).alias("failed_rules"),
+    )

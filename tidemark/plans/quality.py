@@ -159,11 +159,13 @@ SELECT series_id, period, column_name,
 FROM long GROUP BY series_id, period, column_name
 """
 
-_RULES_CTE = """,
+def _rules_cte(suites: str) -> str:
+    """Rule flags and per-rule results in DuckDB for the enabled rules matching ``suites``."""
+    return """,
 rules AS (
   SELECT rule_id, lower(trim(rule_kind)) AS kind, lower(trim(column_name)) AS col, low, high,
          list_filter(allowed, lambda a: a IS NOT NULL) AS allowed
-  FROM quality_rules WHERE suite = 'default' AND coalesce(enabled, true)
+  FROM quality_rules WHERE """ + suites + """ AND coalesce(enabled, true)
 ),
 cells AS (
   SELECT series_id, obs_id, row_pos, 'ds' AS col, ds::VARCHAR AS txt, NULL::DOUBLE AS num FROM cur
@@ -194,6 +196,9 @@ results AS (
 )
 """
 
+
+_RULES_CTE = _rules_cte("suite = 'default'")
+
 VALIDATE_RULES_SQL = SPLIT_OBSERVATIONS_SQL + _RULES_CTE + """
 SELECT series_id, rule_id, element_count, missing_count, unexpected_count,
        100.0 * unexpected_count / element_count AS unexpected_percent, unexpected_count = 0 AS success
@@ -214,3 +219,19 @@ ranked AS (
 )
 SELECT series_id, rule_id, obs_id, row_pos, txt AS value_text FROM ranked WHERE rk <= 20
 """
+
+
+def rule_suite_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Failed rules of every catalogue suite per series, to see what a stricter suite adds."""
+    rules = rl.enabled_rules(table(spark, root, "quality_rules"), None)
+    cur = current_rows(split_observations(spark, root, ["ds", *rl.rule_columns(rules)]))
+    return rl.suite_comparison(rl.validate(rl.rule_flags(cur, rules)), rules)
+
+
+RULE_SUITE_COMPARISON_SQL = SPLIT_OBSERVATIONS_SQL + _rules_cte("true") + """
+SELECT r.series_id, q.suite, count(*)::BIGINT AS evaluated,
+       count_if(r.unexpected_count = 0)::BIGINT AS passed, count_if(r.unexpected_count > 0)::BIGINT AS failed,
+       coalesce(list_sort(list(r.rule_id) FILTER (WHERE r.unexpected_count > 0)), []::BIGINT[]) AS failed_rules
+FROM results r JOIN quality_rules q USING (rule_id)
+GROUP BY r.series_id, q.suite
+"""
