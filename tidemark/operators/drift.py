@@ -116,24 +116,24 @@ def column_drift(
             - F.col("cum_cc").cast("double") / F.col("total_cc").cast("double")
         )
         term = F.when(F.col("next_value").isNull(), F.lit(0.0)).otherwise(diff * (F.col("next_value") - F.col("value")))
+        # The baseline spread comes from the same per-value counts: sums of cb * v and
+        # cb * v^2 give the sample variance without another pass over the rows.
         area = cum.groupBy(*keys, "feature").agg(
             F.sum(term).alias("_tm_area"),
             F.max("total_cb").alias("_tm_nb"),
             F.max("total_cc").alias("_tm_nc"),
+            F.sum(F.col("cb") * F.col("value")).alias("_tm_s1"),
+            F.sum(F.col("cb") * F.col("value") * F.col("value")).alias("_tm_s2"),
         )
-        entries = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in numeric]
-        spread = (
-            split.where(F.col("period") == BASELINE)
-            .select(*keys, F.inline(F.array(*entries)))
-            .groupBy(*keys, "feature")
-            .agg(F.stddev_samp("value").alias("_tm_sd"))
-        )
-        scored = area.join(spread, [*keys, "feature"], "left").select(
+        nb = F.col("_tm_nb").cast("double")
+        variance = (F.col("_tm_s2") - F.col("_tm_s1") * F.col("_tm_s1") / nb) / (nb - F.lit(1.0))
+        sd = F.when(F.col("_tm_nb") > 1, F.sqrt(F.greatest(variance, F.lit(0.0))))
+        scored = area.select(
             *keys,
             "feature",
             F.when(
                 (F.col("_tm_nb") > 0) & (F.col("_tm_nc") > 0),
-                F.col("_tm_area") / F.greatest(F.col("_tm_sd"), F.lit(min_scale)),
+                F.col("_tm_area") / F.greatest(sd, F.lit(min_scale)),
             ).alias("score"),
         )
         parts.append(scored)
