@@ -263,3 +263,19 @@ def test_drift_onset_on_hand_made_alerts(spark):
     assert (got["y"]["chunks"], got["y"]["alerts"], got["y"]["onset_chunk"]) == (3, 2, 1)
     assert got["y"]["onset_distance"] == pytest.approx(0.7)
     assert (got["price"]["chunks"], got["price"]["alerts"], got["price"]["onset_chunk"]) == (1, 0, None)
+
+
+def test_forecast_staleness_flags_models_that_stopped(spark):
+    utc = dt.timezone.utc
+    forecasts = spark.createDataFrame(
+        [
+            (1, "a", dt.datetime(2024, 1, 20, 12, tzinfo=utc), _day(27)),
+            (1, "a", dt.datetime(2024, 1, 10, tzinfo=utc), _day(15)),
+            (1, "b", dt.datetime(2024, 1, 2, tzinfo=utc), _day(9)),
+        ],
+        "series_id long, model_version string, made_at timestamp, ds timestamp_ntz",
+    )
+    obs = spark.createDataFrame([(dt.datetime(2024, 1, 21, tzinfo=utc),), (None,)], "loaded_at timestamp")
+    got = {r["model_version"]: r for r in pf.forecast_staleness(forecasts, obs, stale_days=7).collect()}
+    assert (got["a"]["forecasts"], got["a"]["days_since"], got["a"]["stale"], got["a"]["horizon_passed"]) == (2, 0, False, False)
+    assert (got["b"]["days_since"], got["b"]["stale"], got["b"]["horizon_passed"]) == (19, True, True)

@@ -114,3 +114,32 @@ def band_coverage(aligned: DataFrame, keys: Sequence[str] = ("series_id", "model
         F.count_if(usable & (y > hi)).alias("above"),
     )
     return agg.withColumn("coverage", safe_ratio(F.col("inside"), F.col("usable")))
+
+
+def forecast_staleness(forecasts: DataFrame, obs: DataFrame, stale_days: int = 7) -> DataFrame:
+    """Per series and model version, how long ago the latest forecast was made.
+
+    ``days_since`` is whole days from the latest ``made_at`` to the latest ``loaded_at`` of
+    the feed; ``stale`` when it exceeds ``stale_days``. Also reports the last forecast day
+    and whether it lies before the feed's latest load, i.e. the model no longer looks ahead.
+    The feed's latest load is a single row, joined by broadcast.
+    """
+    latest = forecasts.groupBy("series_id", "model_version").agg(
+        F.max("made_at").alias("last_made_at"),
+        F.max("ds").alias("last_forecast_ds"),
+        F.count(F.lit(1)).alias("forecasts"),
+    )
+    feed_latest = obs.agg(F.max("loaded_at").alias("feed_latest")).withColumn("_tm_k", F.lit(1))
+    out = latest.withColumn("_tm_k", F.lit(1)).join(F.broadcast(feed_latest), "_tm_k").drop("_tm_k")
+    days = F.floor(
+        (F.unix_micros("feed_latest") - F.unix_micros("last_made_at")) / F.lit(86_400_000_000)
+    ).cast("bigint")
+    ds_micros = F.timestamp_diff(
+        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("last_forecast_ds")
+    )
+    return out.select(
+        "series_id", "model_version", "forecasts", "last_made_at", "last_forecast_ds", "feed_latest",
+        days.alias("days_since"),
+        (days > F.lit(stale_days)).alias("stale"),
+        (ds_micros < F.unix_micros("feed_latest")).alias("horizon_passed"),
+    )

@@ -67,6 +67,30 @@ FROM aligned GROUP BY series_id, model_version
 """
 
 
+def stale_forecasts(spark: SparkSession, root: str, stale_days: int = 7) -> DataFrame:
+    """Per series and model version, days since the latest forecast against the feed's latest load."""
+    forecasts = table(spark, root, "forecast_points").select("series_id", "model_version", "made_at", "ds")
+    obs = table(spark, root, "observations").select("loaded_at")
+    return pf.forecast_staleness(forecasts, obs, stale_days)
+
+
+STALE_FORECASTS_SQL = """
+WITH latest AS (
+  SELECT series_id, model_version, max(made_at) AS last_made_at, max(ds) AS last_forecast_ds, count(*)::BIGINT AS forecasts
+  FROM forecast_points GROUP BY series_id, model_version
+),
+feed AS (SELECT max(loaded_at) AS feed_latest FROM observations),
+j AS (
+  SELECT l.*, feed.feed_latest,
+         floor((epoch_us(feed.feed_latest) - epoch_us(l.last_made_at)) / 86400000000)::BIGINT AS days_since
+  FROM latest l, feed
+)
+SELECT series_id, model_version, forecasts, last_made_at, last_forecast_ds, feed_latest, days_since,
+       days_since > 7 AS stale, epoch_us(last_forecast_ds) < epoch_us(feed_latest) AS horizon_passed
+FROM j
+"""
+
+
 def chunk_metrics(spark: SparkSession, root: str) -> DataFrame:
     """MAE and RMSE per chunk of aligned forecasts, baseline and current."""
     return pf.chunk_metrics(aligned(spark, root))
