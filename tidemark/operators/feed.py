@@ -130,16 +130,15 @@ def freshness(obs: DataFrame, series: DataFrame, stale_days: int = 7) -> DataFra
 
     ``days_behind`` is whole days from the series' latest ``ds`` to the latest ``loaded_at``
     of the whole feed; a series is ``stale`` when it lags more than ``stale_days`` or has no
-    dated row at all. Both maxima aggregate map-side; the feed's latest load is one row, so
-    joining it is a broadcast of a single row.
+    dated row at all. Both maxima aggregate map-side; the feed's latest load is a scalar
+    subquery, computed once.
     """
     dated = obs.where(F.col("ds").isNotNull())
     last = dated.groupBy("series_id").agg(F.max("ds").alias("last_ds"), F.count(F.lit(1)).alias("dated_rows"))
-    feed_latest = obs.agg(F.max("loaded_at").alias("feed_latest")).withColumn("_tm_k", F.lit(1))
+    feed_latest = obs.agg(F.max("loaded_at")).scalar()
     ds_micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("last_ds"))
     behind = F.floor((F.unix_micros("feed_latest") - ds_micros) / F.lit(86_400_000_000)).cast("bigint")
-    out = series.select("series_id").join(last, "series_id", "left").withColumn("_tm_k", F.lit(1))
-    out = out.join(F.broadcast(feed_latest), "_tm_k").drop("_tm_k")
+    out = series.select("series_id").join(last, "series_id", "left").withColumn("feed_latest", feed_latest)
     return out.select(
         "series_id",
         "last_ds",

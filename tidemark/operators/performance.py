@@ -122,15 +122,14 @@ def forecast_staleness(forecasts: DataFrame, obs: DataFrame, stale_days: int = 7
     ``days_since`` is whole days from the latest ``made_at`` to the latest ``loaded_at`` of
     the feed; ``stale`` when it exceeds ``stale_days``. Also reports the last forecast day
     and whether it lies before the feed's latest load, i.e. the model no longer looks ahead.
-    The feed's latest load is a single row, joined by broadcast.
+    The feed's latest load is a scalar subquery, computed once.
     """
     latest = forecasts.groupBy("series_id", "model_version").agg(
         F.max("made_at").alias("last_made_at"),
         F.max("ds").alias("last_forecast_ds"),
         F.count(F.lit(1)).alias("forecasts"),
     )
-    feed_latest = obs.agg(F.max("loaded_at").alias("feed_latest")).withColumn("_tm_k", F.lit(1))
-    out = latest.withColumn("_tm_k", F.lit(1)).join(F.broadcast(feed_latest), "_tm_k").drop("_tm_k")
+    out = latest.withColumn("feed_latest", obs.agg(F.max("loaded_at")).scalar())
     days = F.floor(
         (F.unix_micros("feed_latest") - F.unix_micros("last_made_at")) / F.lit(86_400_000_000)
     ).cast("bigint")
