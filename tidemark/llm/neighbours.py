@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 NEIGHBOURS = 10
 BLOCK_ROWS = 4096
-PROJECTIONS = 96
+PROJECTIONS = 128
 # A candidate lies in this share of the windows; a query stops widening with this many candidates
 # per wanted neighbour in a block.
 COLLISIONS = 0.5
-CANDIDATES_PER_NEIGHBOUR = 25
+CANDIDATES_PER_NEIGHBOUR = 32
 _WIDEN = 1.25
 
 
@@ -44,25 +44,30 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     enough = min(n, CANDIDATES_PER_NEIGHBOUR * k)
     # The first windows hold about a quarter of the block where it is densest.
     half = max(float(np.median(ranked[:, (5 * n) // 8] - ranked[:, (3 * n) // 8])) / 2, 1e-12)
+    counts = np.zeros((len(queries), n), dtype=np.uint8)
+    low = high = np.array([np.searchsorted(row, centre) for row, centre in zip(ranked, centres.T, strict=True)])
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     waiting = np.arange(len(queries))
     while len(waiting):
-        low, high = (
+        # Each window grows from ``low:high`` to ``lower:higher``; only what is new is counted.
+        lower, higher = (
             np.array([np.searchsorted(row, centre, side) for row, centre in zip(ranked, edge.T, strict=True)])
             for edge, side in ((centres[waiting] - half, "left"), (centres[waiting] + half, "right"))
         )
-        unfinished = []
+        open_rows = np.ones(len(waiting), dtype=bool)
         for at, i in enumerate(waiting):
-            inside = np.concatenate([row[a:b] for row, a, b in zip(order, low[:, at], high[:, at], strict=True)])
-            near = np.flatnonzero(np.bincount(inside, minlength=n) >= COLLISIONS * PROJECTIONS)
+            new = [row[a:b] for row, a, b in zip(order, lower[:, at], low[:, at], strict=True)]
+            new += [row[a:b] for row, a, b in zip(order, high[:, at], higher[:, at], strict=True)]
+            counts[i] += np.bincount(np.concatenate(new), minlength=n).astype(np.uint8)
+            near = np.flatnonzero(counts[i] >= COLLISIONS * PROJECTIONS)
             if len(near) < enough:
-                unfinished.append(i)
                 continue
+            open_rows[at] = False
             near = near[ids[near] != query_ids[i]]
             distance = np.sqrt(((vectors[near] - queries[i]) ** 2).sum(axis=1))
             best = np.lexsort((ids[near], distance))[:k]
             found.append((np.full(len(best), query_ids[i]), ids[near][best], distance[best]))
-        waiting = np.array(unfinished, dtype=np.int64)
+        waiting, low, high = waiting[open_rows], lower[:, open_rows], higher[:, open_rows]
         half *= _WIDEN
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 

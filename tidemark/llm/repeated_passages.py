@@ -24,6 +24,7 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -240,10 +241,38 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
 
 def _with_ranges(docs: DataFrame) -> DataFrame:
+    """``docs`` with the ranges of each row in ``_repeated``."""
     found = repeated_ranges(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    )
-    return docs.join(found.withColumnRenamed("doc_id", "of_doc"), F.col("doc_id") == F.col("of_doc"), "left")
+    ).select(F.col("doc_id").alias("_of_doc"), F.col("ranges").alias("_repeated"))
+    return docs.join(found, F.col("doc_id") == F.col("_of_doc"), "left").drop("_of_doc")
+
+
+def _kept_bytes(text: str | None, ranges: list[dict] | None) -> tuple[bytes, int, int]:
+    """What is left of a text, the size of the whole and the number of removed spans."""
+    raw = (text or "").encode()
+    cut = _removed(ranges or [], len(raw))
+    edges = [0, *(edge for span in cut for edge in span), len(raw)]
+    return b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)), len(raw), len(cut)
+
+
+def remove_repeated(docs: DataFrame) -> DataFrame:
+    """The rows and columns of ``docs`` with repeated passages taken out of ``text``.
+
+    A letter that a passage cuts in two goes with it. A column ``n_chars`` is counted anew.
+    """
+
+    @F.pandas_udf("string")
+    def shorten(texts: pd.Series, ranges: pd.Series) -> pd.Series:
+        return pd.Series([
+            text if found is None or not len(found) else _kept_bytes(text, found)[0].decode("utf-8", "ignore")
+            for text, found in zip(texts, ranges, strict=True)
+        ], dtype=object)
+
+    shortened = _with_ranges(docs).withColumn("text", shorten("text", "_repeated")).drop("_repeated")
+    if "n_chars" in docs.columns:
+        shortened = shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return shortened.select(*docs.columns)
 
 
 def removal_report(docs: DataFrame) -> DataFrame:
@@ -252,12 +281,9 @@ def removal_report(docs: DataFrame) -> DataFrame:
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, ranges in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist(), strict=True):
-                raw = (text or "").encode()
-                cut = _removed(ranges or [], len(raw))
-                edges = [0, *(edge for span in cut for edge in span), len(raw)]
-                kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-                rows.append((len(raw), len(raw) - len(kept), len(cut), sha256(kept).hexdigest()))
+            for text, ranges in zip(batch.column("text").to_pylist(), batch.column("_repeated").to_pylist(), strict=True):
+                kept, size, spans = _kept_bytes(text, ranges)
+                rows.append((size, size - len(kept), spans, sha256(kept).hexdigest()))
             columns = zip(*rows, strict=True) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(x, t) for x, t in zip(columns, [pa.int64()] * 3 + [pa.string()], strict=True))],
@@ -265,7 +291,7 @@ def removal_report(docs: DataFrame) -> DataFrame:
             )
 
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return _with_ranges(plain).select("doc_id", "text", "ranges").mapInArrow(
+    return _with_ranges(plain).select("doc_id", "text", "_repeated").mapInArrow(
         report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
 
