@@ -265,7 +265,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     @F.pandas_udf("string")
     def shorten(texts: pd.Series, ranges: pd.Series) -> pd.Series:
         return pd.Series([
-            text if found is None or not len(found) else _kept_bytes(text, found)[0].decode("utf-8", "ignore")
+            text if found is None or not len(found) else _kept_bytes(text, list(found))[0].decode("utf-8", "ignore")
             for text, found in zip(texts, ranges, strict=True)
         ], dtype=object)
 
