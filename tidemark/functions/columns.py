@@ -49,8 +49,9 @@ def ks_limit_p_value(statistic: Column, n_a: Column, n_b: Column, terms: int = 1
     """Asymptotic two-sided Kolmogorov-Smirnov p-value.
 
     ``lambda = D * sqrt(n_a * n_b / (n_a + n_b))`` and
-    ``p = 2 * sum_{k>=1} (-1)^(k-1) * exp(-2 k^2 lambda^2)``, clipped to [0, 1]; 1 when
-    ``lambda`` is 0. The series is summed to ``terms`` terms inside one SQL ``aggregate``.
+    ``p = 2 * sum_{k>=1} (-1)^(k-1) * exp(-2 k^2 lambda^2)``, clipped to [0, 1]. The series is summed
+    to ``terms`` terms inside one SQL ``aggregate``; below a ``lambda`` of 0.2 it needs ever more
+    terms while p differs from 1 by less than 1e-12, so 1 is returned.
     """
     na = n_a.cast("double")
     nb = n_b.cast("double")
@@ -63,7 +64,7 @@ def ks_limit_p_value(statistic: Column, n_a: Column, n_b: Column, terms: int = 1
         * F.exp(F.lit(-2.0) * k.cast("double") * k.cast("double") * lam * lam),
     )
     p = F.least(F.greatest(F.lit(2.0) * series, F.lit(0.0)), F.lit(1.0))
-    return F.when(statistic.isNull(), F.lit(None).cast("double")).when(lam == 0, F.lit(1.0)).otherwise(p)
+    return F.when(statistic.isNull(), F.lit(None).cast("double")).when(lam < 0.2, F.lit(1.0)).otherwise(p)
 
 
 def calendar_effect(ds: str | Column = "ds") -> Column:

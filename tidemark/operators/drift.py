@@ -116,18 +116,23 @@ def column_drift(
             - F.col("cum_cc").cast("double") / F.col("total_cc").cast("double")
         )
         term = F.when(F.col("next_value").isNull(), F.lit(0.0)).otherwise(diff * (F.col("next_value") - F.col("value")))
-        # The baseline spread comes from the same per-value counts: sums of cb * v and
-        # cb * v^2 give the sample variance without another pass over the rows.
         area = cum.groupBy(*keys, "feature").agg(
             F.sum(term).alias("_tm_area"),
             F.max("total_cb").alias("_tm_nb"),
             F.max("total_cc").alias("_tm_nc"),
-            F.sum(F.col("cb") * F.col("value")).alias("_tm_s1"),
-            F.sum(F.col("cb") * F.col("value") * F.col("value")).alias("_tm_s2"),
         )
-        nb = F.col("_tm_nb").cast("double")
-        variance = (F.col("_tm_s2") - F.col("_tm_s1") * F.col("_tm_s1") / nb) / (nb - F.lit(1.0))
-        sd = F.when(F.col("_tm_nb") > 1, F.sqrt(F.greatest(variance, F.lit(0.0))))
+        # Deviations are summed around the running mean: differences of large sums of squares would
+        # lose the spread of large values.
+        spread = (
+            split.where(F.col("period") == "baseline")
+            .groupBy(*keys)
+            .agg(F.array(*[
+                F.struct(F.lit(c).alias("feature"), F.stddev_samp(F.col(c).cast("double")).alias("_tm_sd")) for c in numeric
+            ]).alias("_tm_spread"))
+            .select(*keys, F.inline("_tm_spread"))
+        )
+        area = area.join(spread, [*keys, "feature"], "left")
+        sd = F.col("_tm_sd")
         scored = area.select(
             *keys,
             "feature",

@@ -81,11 +81,14 @@ def upsert(spark: SparkSession, target: str, feed: DataFrame) -> None:
     updates = _state_rows(feed)
     try:
         current = spark.read.parquet(target)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         current = None
     if current is not None:
-        months = updates.select("ds_month").distinct()
-        touched = current.join(F.broadcast(months), "ds_month", "left_semi").select(*STATE_COLUMNS, "ds_month")
+        # A few month names, which as values prune the table's partitions.
+        months = [row["ds_month"] for row in updates.select("ds_month").distinct().collect()]
+        touched = current.where(F.col("ds_month").isin(months)).select(*STATE_COLUMNS, "ds_month")
         updates = updates.unionByName(touched)
     merged = latest_per_key(updates).withColumn("ds_month", F.date_format("ds", "yyyy-MM"))
     merged = merged.checkpoint(eager=True)

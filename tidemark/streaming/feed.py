@@ -8,10 +8,10 @@ where the checkpoint left off.
 Exactly-once results come from idempotent sinks: every micro-batch either merges into a
 table keyed so that replaying it changes nothing (the current-state upsert), or replaces
 its own ``batch_id`` partition of a table of per-batch deltas, which readers sum.
-Resent records (same ``obs_id``, identical row, so the same ``loaded_at``) are dropped
-by ``dropDuplicatesWithinWatermark`` on ``loaded_at``: its state only holds ids inside the
-watermark delay, so it stays bounded however long the feed runs. The feed must arrive in
-``loaded_at`` order up to that delay (``loaded_at`` is the arrival time, so it does).
+Resent records (same ``obs_id``, identical row) are dropped by id, whenever they come, and no
+first delivery is ever dropped for being late. The state holds one id per record, so a feed
+that runs for long needs a state store on disk (``spark.sql.streaming.stateStore.providerClass``
+set to the RocksDB provider).
 """
 
 from __future__ import annotations
@@ -38,9 +38,9 @@ def feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> D
     return raw.withColumn("y", nan_to_null("y")).withColumn("price", nan_to_null("price"))
 
 
-def deduplicated(stream: DataFrame, delay: str = "7 days") -> DataFrame:
-    """Drop resent records across batches, keeping dedup state bounded by the watermark delay."""
-    return stream.withWatermark("loaded_at", delay).dropDuplicatesWithinWatermark(["obs_id"])
+def deduplicated(stream: DataFrame) -> DataFrame:
+    """Drop resent records across batches; files may come in any order."""
+    return stream.dropDuplicates(["obs_id"])
 
 
 def run_until_caught_up(stream: DataFrame, sink, checkpoint: str) -> None:
@@ -79,7 +79,8 @@ def _delta_sink(target: str, aggregate):
 
 def quality_deltas(batch: DataFrame) -> DataFrame:
     """Rule counts of one batch per series and UTC arrival day."""
-    window = F.date_trunc("day", F.col("loaded_at"))
+    micros = F.unix_micros("loaded_at")
+    window = F.timestamp_micros(micros - F.pmod(micros, F.lit(86_400_000_000)))
     return batch.groupBy("series_id", window.alias("window_start")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("y").isNull()).alias("missing_y"),
