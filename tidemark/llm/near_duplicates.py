@@ -20,14 +20,16 @@ table. Columns other than ``doc_id`` and ``text`` are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
-from tidemark.llm.text_arrays import Slice, mix, slices, span_hashes, window_hashes
+from tidemark.llm.text_arrays import SLICE_BYTES, Slice, mix, slices, span_hashes, window_hashes
 from tidemark.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 4
@@ -37,7 +39,7 @@ PERCENT = 85
 FREQUENT_DOCUMENTS = 16
 FREQUENT_SHINGLES = 1 << 18
 
-_COUNT_AT_ONCE = 1 << 22
+_COUNT_AT_ONCE = 1 << 21
 
 
 def shingle_sets(part: Slice, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,8 +163,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, 512):
-                rows = batch.slice(first, 512)
+            sizes = sum(pc.binary_length(batch.column(side)).to_numpy() for side in ("text_a", "text_b"))
+            # Cut where the texts so far pass another slice; long texts make slices of few pairs.
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
+            for first, last in pairwise([0, *cuts.tolist(), batch.num_rows]):
+                rows = batch.slice(first, last - first)
                 sides = []
                 for side in ("text_a", "text_b"):
                     one = pa.RecordBatch.from_arrays([rows.column(side)], ["text"])
