@@ -7,29 +7,35 @@ needs no table. Shards hold a fixed number of slots and every record has the sam
 record of slot ``s`` starts at byte ``s % per_shard * stride`` of shard ``s // per_shard``. Training
 reads shards in sequence and resumes at any slot.
 
+Strings that look like special tokens are encoded as ordinary text, so no document can end another.
+
 Defined results: a NULL or empty text adds just an end-of-text id. The last sequence of every task is
 filled up with that id; ``n_tokens`` counts the ids before the filling. An empty table writes nothing.
 """
 
 from __future__ import annotations
 
+import os
+from base64 import b64decode
 from collections.abc import Iterator
+from functools import cache
 from uuid import uuid4
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.bpe import byte_pairs, vocabulary_path
+from tidemark.llm.bpe import WORD_PATTERN
 from tidemark.llm.text_arrays import mix
 from tidemark.session import ensure_checkpoint_dir
 
 SEQUENCE_TOKENS = 1024
 SEQUENCES_PER_SHARD = 1 << 14
 KEY = 20_240
-END_OF_TEXT = "<|endoftext|>"
+RANKS = "byte_bpe_50k.tiktoken"
 _ROUNDS = 4
 
 
@@ -49,13 +55,21 @@ def training_slots(numbers: np.ndarray, count: int, key: int = KEY) -> np.ndarra
     return slots.astype(np.int64)
 
 
+@cache
+def _encoding(path: str) -> tiktoken.Encoding:
+    """The encoding of a file of ranked tokens; the id after the last one ends a text."""
+    with open(path, "rb") as file:
+        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def pack_sequences(docs: DataFrame, length: int = SEQUENCE_TOKENS, tokenizer_dir: str | None = None) -> DataFrame:
     """``first_doc``, ``n_tokens`` and ``tokens`` (unsigned 16-bit ids) of every packed sequence."""
-    path = vocabulary_path(tokenizer_dir)
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = byte_pairs(path)
-        end = np.array([pairs.special[END_OF_TEXT]], dtype="<u2").tobytes()
+        encoding = _encoding(path)
+        end = np.array([encoding.n_vocab], dtype="<u2").tobytes()
         stride = 2 * length
         rest, rest_doc = b"", None
 
@@ -70,7 +84,7 @@ def pack_sequences(docs: DataFrame, length: int = SEQUENCE_TOKENS, tokenizer_dir
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 if not rest:
                     rest_doc = doc
-                rest += np.frombuffer(pairs.encode(text or ""), dtype="<u4").astype("<u2").tobytes() + end
+                rest += np.array(encoding.encode_ordinary(text or ""), dtype="<u2").tobytes() + end
                 whole = len(rest) // stride
                 for i in range(whole):
                     docs_of.append(doc if i else rest_doc)
@@ -100,7 +114,7 @@ def write_training_order(docs: DataFrame, folder: str, length: int = SEQUENCE_TO
     packed = spark.read.parquet(f"{folder}/sequences").select(
         "*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("number")
     )
-    # One row per file.
+    # One row per file that a task wrote: small beside the sequences, which stay where they are.
     files = packed.groupBy("file").count()
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
@@ -110,7 +124,7 @@ def write_training_order(docs: DataFrame, folder: str, length: int = SEQUENCE_TO
     def slot(numbers: pd.Series) -> pd.Series:
         return pd.Series(training_slots(numbers.to_numpy(), count, key))
 
-    placed = packed.join(files, "file").select(
+    placed = packed.join(F.broadcast(files), "file").select(
         slot(F.col("before") + F.col("number")).alias("slot"), "first_doc", "n_tokens", "tokens"
     ).withColumn("shard", F.floor(F.col("slot") / per_shard))
     if count:
