@@ -110,7 +110,7 @@ def write_training_order(docs: DataFrame, folder: str, length: int = SEQUENCE_TO
     the file) stay the same whatever task fails later.
     """
     spark = docs.sparkSession
-    pack_sequences(docs, length, tokenizer_dir).write.parquet(f"{folder}/sequences")
+    pack_sequences(docs, length, tokenizer_dir).write.option("compression", "zstd").parquet(f"{folder}/sequences")
     packed = spark.read.parquet(f"{folder}/sequences").select(
         "*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("number")
     )
