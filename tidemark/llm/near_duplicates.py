@@ -8,7 +8,8 @@ of those would gather thousands of unrelated documents. For them the prefix is e
 neighbouring frequent shingles must be shared, and the combination is indexed.
 
 Documents that meet in the index pass an exact bound on how many shingles may differ, taken from
-the positions of what they share, and the remaining pairs are verified on their whole texts. Only
+the positions of what they share, and another one taken from bitmaps of their sets: two bitmaps can't
+differ in more bits than the sets differ in shingles. The remaining pairs are verified on their whole texts. Only
 links between different sets are needed, so equal sets are one node of the graph, and pairs
 already connected by earlier links are not verified again.
 
@@ -38,6 +39,8 @@ PERCENT = 85
 # that every task reads has a fixed size. Either value only changes the work, never a result.
 FREQUENT_DOCUMENTS = 16
 FREQUENT_SHINGLES = 1 << 18
+# Words of 64 bits in the bitmap of a set. More of them rule out more pairs before their texts are read.
+BITMAP_WORDS = 8
 
 _COUNT_AT_ONCE = 1 << 21
 
@@ -62,6 +65,14 @@ def shingle_sets(part: Slice, words: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[new], owners[new]
 
 
+def set_bitmaps(shingles: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.ListArray:
+    """Per row a bitmap: a bit is set where an odd number of the row's shingles fall on it."""
+    width = 64 * BITMAP_WORDS
+    bits = np.bincount(rows * width + (shingles % np.uint64(width)).astype(np.int64), minlength=n_rows * width) & 1
+    packed = np.packbits(bits.astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(n_rows + 1) * BITMAP_WORDS, pa.int32()), pa.array(packed))
+
+
 def frequent_shingles(texts: DataFrame, words: int) -> np.ndarray:
     """The most frequent shingles, at most ``FREQUENT_SHINGLES`` of them, sorted.
 
@@ -107,6 +118,7 @@ def _index_entries(texts: DataFrame, words: int, percent: int) -> DataFrame:
             size = np.bincount(rows, minlength=n_rows)
             key = np.zeros(n_rows, dtype=np.uint64)
             np.add.at(key, rows, mix(shingles))
+            bitmaps = set_bitmaps(shingles, rows, n_rows)
             at = np.minimum(np.searchsorted(common, shingles), max(0, len(common) - 1))
             is_frequent = common[at] == shingles if len(common) else np.zeros(len(shingles), dtype=bool)
             order = np.lexsort((shingles, is_frequent, rows))
@@ -131,15 +143,27 @@ def _index_entries(texts: DataFrame, words: int, percent: int) -> DataFrame:
                     pa.ListArray.from_arrays(
                         pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(entry[chosen].view(np.int64))
                     ),
+                    bitmaps,
                 ],
-                ["doc_id", "size", "node", "rare", "singles", "entries"],
+                ["doc_id", "size", "node", "rare", "singles", "entries", "bitmap"],
             )
 
     return texts.mapInArrow(
-        entries, "doc_id long, size long, node long, rare int, singles int, entries array<long>"
+        entries, "doc_id long, size long, node long, rare int, singles int, entries array<long>, bitmap array<long>"
     )
 
 
+def _most_different(total: Column, percent: int) -> Column:
+    """How many shingles may differ between two linked sets of ``total`` shingles together."""
+    return total - 2 * F.ceil(total * percent / F.lit(100 + percent))
+
+
+def _similar_bitmaps(a: str, b: str, percent: int) -> Column:
+    """Whether the bitmaps of two sets leave a link possible."""
+    bits = [F.bit_count(F.col(f"{a}.bitmap")[i].bitwiseXOR(F.col(f"{b}.bitmap")[i])) for i in range(BITMAP_WORDS)]
+    return sum(bits[1:], bits[0]) <= _most_different(F.col(f"{a}.size") + F.col(f"{b}.size"), percent)
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Exact bound for two documents that share an index entry.
 
@@ -148,8 +172,7 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     shared is followed by one that isn't.
     """
     x, y = (lambda name: F.col(f"{a}.{name}")), (lambda name: F.col(f"{b}.{name}"))
-    total = x("size") + y("size")
-    most = total - 2 * F.ceil(total * percent / F.lit(100 + percent))
+    most = _most_different(x("size") + y("size"), percent)
     before = x("position") + y("position")
     rare = x("rare") + y("rare")
     return (
@@ -233,11 +256,16 @@ def link_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
 
     # Then every other pair that those links leave unconnected.
     labels = components(links)
-    labelled = active.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    bitmaps = indexed.groupBy("node").agg(F.first("bitmap").alias("bitmap"))
+    labelled = (
+        active.join(labels, "node", "left").join(bitmaps, "node")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
     rest = (
         labelled.alias("x")
         .join(labelled.alias("y"), meets & (F.col("x.node") < F.col("y.node"))
-              & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent))
+              & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent)
+              & _similar_bitmaps("x", "y", percent))
         .select(*ordered).distinct()
         .join(near_centres, ["a", "b"], "left_anti")
     )
