@@ -9,7 +9,8 @@ neighbouring frequent shingles must be shared, and the combination is indexed.
 
 Documents that meet in the index pass an exact bound on how many shingles may differ, taken from
 the positions of what they share, and another one taken from bitmaps of their sets: two bitmaps can't
-differ in more bits than the sets differ in shingles. The remaining pairs are verified on their whole texts. Only
+differ in more bits than the sets differ in shingles. Index entries carry a short bitmap; the pairs left
+are tested again with bitmaps as wide as the sets are large. What remains is verified on whole texts. Only
 links between different sets are needed, so equal sets are one node of the graph, and pairs
 already connected by earlier links are not verified again.
 
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +41,7 @@ PERCENT = 85
 # that every task reads has a fixed size. Either value only changes the work, never a result.
 FREQUENT_DOCUMENTS = 16
 FREQUENT_SHINGLES = 1 << 18
-# Words of 64 bits in the bitmap of a set. More of them rule out more pairs before their texts are read.
+# Words of 64 bits in the short bitmap of a set, which its index entries carry.
 BITMAP_WORDS = 8
 
 _COUNT_AT_ONCE = 1 << 21
@@ -65,12 +67,20 @@ def shingle_sets(part: Slice, words: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[new], owners[new]
 
 
-def set_bitmaps(shingles: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.ListArray:
-    """Per row a bitmap: a bit is set where an odd number of the row's shingles fall on it."""
-    width = 64 * BITMAP_WORDS
-    bits = np.bincount(rows * width + (shingles % np.uint64(width)).astype(np.int64), minlength=n_rows * width) & 1
-    packed = np.packbits(bits.astype(np.uint8)).view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(np.arange(n_rows + 1) * BITMAP_WORDS, pa.int32()), pa.array(packed))
+def set_keys(shingles: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """One hash for the whole set of every row."""
+    keys = np.zeros(n_rows, dtype=np.uint64)
+    np.add.at(keys, rows, mix(shingles))
+    return keys
+
+
+def set_bitmaps(shingles: np.ndarray, rows: np.ndarray, widths: np.ndarray) -> pa.ListArray:
+    """A bitmap of ``widths`` 64-bit words per row: a bit is set where an odd number of its shingles fall on it."""
+    ends = np.concatenate([[0], np.cumsum(widths)])
+    words = np.zeros(ends[-1], dtype=np.uint64)
+    bits = shingles % (64 * widths[rows]).astype(np.uint64)
+    np.bitwise_xor.at(words, ends[rows] + (bits >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bits & np.uint64(63)))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words.view(np.int64)))
 
 
 def frequent_shingles(texts: DataFrame, words: int) -> np.ndarray:
@@ -116,9 +126,10 @@ def _index_entries(texts: DataFrame, words: int, percent: int) -> DataFrame:
             n_rows = part.rows.num_rows
             shingles, rows = shingle_sets(part, words)
             size = np.bincount(rows, minlength=n_rows)
-            key = np.zeros(n_rows, dtype=np.uint64)
-            np.add.at(key, rows, mix(shingles))
-            bitmaps = set_bitmaps(shingles, rows, n_rows)
+            key = set_keys(shingles, rows, n_rows)
+            short = np.full(n_rows, BITMAP_WORDS)
+            wide = short << np.ceil(np.log2(np.maximum(1, size / (64 * BITMAP_WORDS)))).astype(np.int64)
+            bitmaps = [set_bitmaps(shingles, rows, widths) for widths in (short, wide)]
             at = np.minimum(np.searchsorted(common, shingles), max(0, len(common) - 1))
             is_frequent = common[at] == shingles if len(common) else np.zeros(len(shingles), dtype=bool)
             order = np.lexsort((shingles, is_frequent, rows))
@@ -143,13 +154,14 @@ def _index_entries(texts: DataFrame, words: int, percent: int) -> DataFrame:
                     pa.ListArray.from_arrays(
                         pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(entry[chosen].view(np.int64))
                     ),
-                    bitmaps,
+                    *bitmaps,
                 ],
-                ["doc_id", "size", "node", "rare", "singles", "entries", "bitmap"],
+                ["doc_id", "size", "node", "rare", "singles", "entries", "bitmap", "wide"],
             )
 
     return texts.mapInArrow(
-        entries, "doc_id long, size long, node long, rare int, singles int, entries array<long>, bitmap array<long>"
+        entries,
+        "doc_id long, size long, node long, rare int, singles int, entries array<long>, bitmap array<long>, wide array<long>",
     )
 
 
@@ -164,6 +176,19 @@ def _similar_bitmaps(a: str, b: str, percent: int) -> Column:
     return sum(bits[1:], bits[0]) <= _most_different(F.col(f"{a}.size") + F.col(f"{b}.size"), percent)
 
 
+def _similar_wide_bitmaps(percent: int) -> Column:
+    """The same for the wide bitmaps of a pair, the wider one folded to the width of the other."""
+    words = F.least(F.size("wide_a"), F.size("wide_b"))
+
+    def folded(side: str) -> Column:
+        halves = F.zip_with(F.slice(side, F.lit(1), words), F.slice(side, words + 1, words), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(side) > words, halves).otherwise(F.col(side))
+
+    bits = F.zip_with(folded("wide_a"), folded("wide_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    different = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    return different <= _most_different(F.col("size_a") + F.col("size_b"), percent)
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Exact bound for two documents that share an index entry.
 
@@ -181,6 +206,22 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     )
 
 
+def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that their wide bitmaps leave possible, with a document of each side, as a stored table.
+
+    Its size is known when the texts are read, so Spark can look for few pairs without moving all texts.
+    """
+    spark = pairs.sparkSession
+    for side in ("a", "b"):
+        pairs = pairs.join(
+            sets.select(F.col("node").alias(side), F.col("doc_id").alias(f"doc_{side}"),
+                        F.col("size").alias(f"size_{side}"), F.col("wide").alias(f"wide_{side}")), side
+        )
+    path = f"{ensure_checkpoint_dir(spark)}/pairs-{uuid4().hex}"
+    pairs.where(_similar_wide_bitmaps(percent)).select("a", "b", "doc_a", "doc_b").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of nodes whose sets reach the threshold."""
 
@@ -197,19 +238,23 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
                     (part,) = slices(iter([one]), "text", lower=True, limit=1 << 62)
                     sides.append(shingle_sets(part, words))
                 n = [np.bincount(owners, minlength=rows.num_rows) for _, owners in sides]
+                # Where several texts share a doc_id, only the one that the node stands for counts.
+                meant = [set_keys(*side, rows.num_rows).view(np.int64) == rows.column(node).to_numpy()
+                         for node, side in zip("ab", sides, strict=True)]
                 owners = np.concatenate([owners for _, owners in sides])
                 shingles = np.concatenate([shingles for shingles, _ in sides])
                 order = np.lexsort((shingles, owners))
                 shingles, owners = shingles[order], owners[order]
                 shared = (shingles[1:] == shingles[:-1]) & (owners[1:] == owners[:-1])
                 both = np.bincount(owners[1:][shared], minlength=rows.num_rows)
-                yield rows.select(["a", "b"]).filter(pa.array(100 * both >= percent * (n[0] + n[1] - both)))
+                linked = 100 * both >= percent * (n[0] + n[1] - both)
+                yield rows.select(["a", "b"]).filter(pa.array(linked & meant[0] & meant[1]))
 
-    left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(
-        compare, "a long, b long"
+    left = texts.select(F.col("doc_id").alias("doc_a"), F.col("text").alias("text_a")).join(pairs, "doc_a")
+    right = texts.select(F.col("doc_id").alias("doc_b"), F.col("text").alias("text_b")).join(
+        pairs.select("doc_b").distinct(), "doc_b", "left_semi"
     )
+    return left.join(right, "doc_b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
 def link_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -234,9 +279,10 @@ def link_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
         .join(shared.alias("y"), meets & (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent), "left_semi")
         .checkpoint()
     )
-    homes = indexed.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    candidates = (
-        texts.join(homes.join(active.select("node").distinct(), "node"), "doc_id").select("node", "text").checkpoint()
+    sets = (
+        indexed.join(active.select("node").distinct(), "node", "left_semi").groupBy("node")
+        .agg(F.min("doc_id").alias("doc_id"), *[F.first(name).alias(name) for name in ("size", "bitmap", "wide")])
+        .checkpoint()
     )
 
     # First compare every document with the few of its index entry that differ least from the rest.
@@ -252,13 +298,12 @@ def link_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
         .join(centres.alias("y"), meets & (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent))
         .select(*ordered).distinct().checkpoint()
     )
-    links = _verified(near_centres, candidates, words, percent).checkpoint()
+    links = _verified(_similar_pairs(near_centres, sets, percent), texts, words, percent).checkpoint()
 
     # Then every other pair that those links leave unconnected.
     labels = components(links)
-    bitmaps = indexed.groupBy("node").agg(F.first("bitmap").alias("bitmap"))
     labelled = (
-        active.join(labels, "node", "left").join(bitmaps, "node")
+        active.join(labels, "node", "left").join(sets.select("node", "bitmap"), "node")
         .withColumn("component", F.coalesce("component", "node"))
     )
     rest = (
@@ -269,7 +314,7 @@ def link_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
         .select(*ordered).distinct()
         .join(near_centres, ["a", "b"], "left_anti")
     )
-    labels = components(links.union(_verified(rest, candidates, words, percent)))
+    labels = components(links.union(_verified(_similar_pairs(rest, sets, percent), texts, words, percent)))
 
     placed = indexed.select("doc_id", "size", "node").join(labels, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
