@@ -43,6 +43,8 @@ FREQUENT_DOCUMENTS = 16
 FREQUENT_SHINGLES = 1 << 18
 # Words of 64 bits in the short bitmap of a set, which its index entries carry.
 BITMAP_WORDS = 8
+# Words of 64 bits, at most, in the table that tells most texts without a candidate pair before the join.
+FILTER_WORDS = 1 << 20
 
 _COUNT_AT_ONCE = 1 << 21
 
@@ -207,10 +209,7 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 
 
 def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that their wide bitmaps leave possible, with a document of each side, as a stored table.
-
-    Its size is known when the texts are read, so Spark can look for few pairs without moving all texts.
-    """
+    """The pairs that their wide bitmaps leave possible, with a document of each side, as a stored table."""
     spark = pairs.sparkSession
     for side in ("a", "b"):
         pairs = pairs.join(
@@ -222,6 +221,25 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return spark.read.parquet(path)
 
 
+def _texts_in_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The texts of documents in ``pairs`` and a few others, found without moving any text.
+
+    Documents are looked up in a hashed bit table of fixed size, so it is safe to broadcast. It lets more
+    of the others pass as it fills, from some ten million documents in pairs on; the join after it is exact.
+    """
+
+    def place(doc: str) -> tuple[Column, Column]:
+        code = F.xxhash64(doc)
+        return F.pmod(code, F.lit(FILTER_WORDS)), F.pmod(F.shiftrightunsigned(code, 32), F.lit(64)).cast("int")
+
+    word, bit = place("doc_id")
+    docs = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id"))
+    table = docs.groupBy(word.alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")
+    )
+    return texts.join(F.broadcast(table), word == F.col("word")).where(F.getbit("bits", bit) == 1).select("doc_id", "text")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of nodes whose sets reach the threshold."""
 
@@ -250,9 +268,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
                 linked = 100 * both >= percent * (n[0] + n[1] - both)
                 yield rows.select(["a", "b"]).filter(pa.array(linked & meant[0] & meant[1]))
 
+    texts = _texts_in_pairs(texts, pairs)
     left = texts.select(F.col("doc_id").alias("doc_a"), F.col("text").alias("text_a")).join(pairs, "doc_a")
+    # An inner join, as Spark would move a semi join below the filter and shuffle every text for it.
     right = texts.select(F.col("doc_id").alias("doc_b"), F.col("text").alias("text_b")).join(
-        pairs.select("doc_b").distinct(), "doc_b", "left_semi"
+        pairs.select("doc_b").distinct(), "doc_b"
     )
     return left.join(right, "doc_b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
