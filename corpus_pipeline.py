@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.bpe import encode_texts
 from tidemark.llm.mixture import mixed_texts
 from tidemark.llm.near_duplicates import link_near_duplicates
-from tidemark.llm.quality import line_rules
+from tidemark.llm.quality import clean_documents
 from tidemark.llm.repeated_passages import remove_repeated
 from tidemark.session import ensure_checkpoint_dir
 
@@ -26,8 +26,8 @@ def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that pass the base rules and aren't mostly boilerplate of their source."""
-    return _only(docs, line_rules(docs).where("kept"))
+    """Documents that pass the base rules and aren't mostly boilerplate of their source, without such lines."""
+    return clean_documents(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

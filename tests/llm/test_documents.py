@@ -49,7 +49,7 @@ def texts(docs):
 
 
 @pytest.mark.parametrize("operator", [
-    quality.line_rules, near_duplicates.link_near_duplicates, repeated_passages.removal_report,
+    quality.line_rules, quality.clean_documents, quality.quality_report, near_duplicates.link_near_duplicates, repeated_passages.removal_report,
     repeated_passages.remove_repeated, licenses.scan_licenses, mixture.mix_sources, mixture.mixed_texts,
     bpe.round_trip_digests,
 ])
@@ -150,6 +150,18 @@ def test_boilerplate_empties_only_documents_made_of_it(spark):
     assert sorted(r.doc_id for r in judged if not r.kept) == [1, 2, 3, 4, 5]
 
 
+def test_boilerplate_lines_are_taken_out_of_all_texts_but_the_first(spark):
+    body = " ".join(f"word{i}" for i in range(80))
+    rows = [(i, f"Home |  About\n{body} {i}\n\nhome | about\nlast {i}", "host", 0) for i in range(6)]
+    rows += [(5, rows[5][1], "host", 0), (None, f"HOME | about\n{body}", "host", 0), (9, f"home | about\n{body}", None, 0)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
+    cleaned = quality.clean_documents(table, max_line_texts=4)
+    assert cleaned.columns == table.columns
+    found = sorted(((r.doc_id, r.text, r.n_chars) for r in cleaned.collect()), key=str)
+    expected = {i: f"{body} {i}\n\nlast {i}" for i in range(6)} | {0: rows[0][1], None: body, 9: rows[8][1]}
+    assert found == sorted(((r[0], expected[r[0]], len(expected[r[0]])) for r in rows), key=str)
+
+
 def test_licence_phrases_and_notices(spark):
     texts = {
         1: "Released UNDER the MIT-License. Again: under the mit license",

@@ -1,14 +1,14 @@
 """Quality rules for documents: per-text measures and lines shared across a host's documents.
 
 A line that many different texts of one host carry is boilerplate: navigation, notices, footers.
-``line_rules`` counts, for every normalised line, the distinct texts of its host, takes lines
-above the limit out of every text but the first that carries them, and rejects documents of
-which too little is left. Exact copies of a text count once and share its fate, so copying a
-page never turns its own lines into boilerplate.
+``line_rules`` counts, for every normalised line, the distinct texts of its host and rejects
+documents of which too little is left without the lines above the limit. ``clean_documents`` takes
+those lines out of every text but the first that carries them. Exact copies of a text count once
+and share its fate, so copying a page never turns its own lines into boilerplate.
 
 Defined results: a NULL or empty text has no words and no lines, fails the base rules and is
 never depleted. A NULL host is a host of its own. Repeated rows count as copies of one text.
-An empty table gives an empty table. Columns other than the three named ones are ignored.
+An empty table gives an empty table. Columns other than the three named ones don't matter.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.text_arrays import slices, span_hashes, value_hashes, window_hashes
@@ -75,13 +76,12 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 normalised[key] = normalised.get(key, 0) + len(words)
             lines.append(list(normalised))
             line_words.append(list(normalised.values()))
-        whole = span_hashes(sums, part.offsets[:-1], part.offsets[1:])
         yield pa.RecordBatch.from_arrays(
             [
                 part.rows.column("doc_id"),
                 part.rows.column("host"),
                 *(pa.array(x, pa.int64()) for x in (n_words, chars, symbols, repeats, repeated)),
-                pa.array(whole.view(np.int64)),
+                part.rows.column("copy_of"),
                 pa.ListArray.from_arrays(
                     pa.array(np.cumsum([0, *map(len, lines)]), pa.int32()),
                     pa.array(value_hashes([line for row in lines for line in row]).view(np.int64)),
@@ -93,23 +93,21 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def line_rules(
-    docs: DataFrame,
-    host: str = "source",
-    max_line_texts: int = MAX_LINE_TEXTS,
-    min_remaining_percent: int = MIN_REMAINING_PERCENT,
-) -> DataFrame:
-    """Measure every document and judge it by the base rules and by its boilerplate.
+def _identity(host: str) -> list[Column]:
+    """What tells texts apart: document, host and a hash of the text. Equal ones are judged alike."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.col(host).cast("string").alias("host"),
+            F.xxhash64(text).alias("copy_of")]
 
-    Returns one row per input row: the measures, ``base_failed``, ``n_boilerplate_words`` (words in
-    lines that more than ``max_line_texts`` texts of the host carry, unless this text was their
-    first) and ``kept``: false if a base rule fails or less than ``min_remaining_percent`` of the
-    words remain. Documents travel through the shuffles as line hashes, never as text.
+
+def _judged(docs: DataFrame, host: str, max_line_texts: int, min_remaining_percent: int) -> DataFrame:
+    """The columns of ``line_rules``, the identity of the text and the hashes of its ``boilerplate`` lines.
+
+    Documents travel through the shuffles as line hashes, never as text.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     measured = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(host).cast("string").alias("host"),
-                    F.col("text").cast("string").alias("text"))
+        docs.select(*_identity(host), F.col("text").cast("string").alias("text"))
         .mapInArrow(_measure, f"doc_id long, host string, {_MEASURES}, copy_of long, lines array<long>, "
                               "line_words array<long>")
         .withColumn("row", F.monotonically_increasing_id())
@@ -128,7 +126,7 @@ def line_rules(
     removed = (
         lines.join(common, F.col("host").eqNullSafe(F.col("on_host")) & (F.col("line") == F.col("on_line")))
         .where(F.col("copy_of") != F.col("first_text"))
-        .groupBy("row").agg(F.sum("words").alias("words"))
+        .groupBy("row").agg(F.sum("words").alias("words"), F.collect_list("line").alias("boilerplate"))
     )
     n_boilerplate = F.coalesce("words", F.lit(0))
     base_failed = (F.col("n_words") < MIN_WORDS) | (
@@ -142,9 +140,75 @@ def line_rules(
         base_failed.alias("base_failed"),
         (~base_failed & ~depleted).alias("kept"),
         n_boilerplate.alias("n_boilerplate_words"),
+        "host", "copy_of", "boilerplate",
     )
 
 
+def line_rules(
+    docs: DataFrame,
+    host: str = "source",
+    max_line_texts: int = MAX_LINE_TEXTS,
+    min_remaining_percent: int = MIN_REMAINING_PERCENT,
+) -> DataFrame:
+    """Measure every document and judge it by the base rules and by its boilerplate.
+
+    Returns one row per input row: the measures, ``base_failed``, ``n_boilerplate_words`` (words in
+    lines that more than ``max_line_texts`` texts of the host carry, unless this text was their
+    first) and ``kept``: false if a base rule fails or less than ``min_remaining_percent`` of the
+    words remain.
+    """
+    return _judged(docs, host, max_line_texts, min_remaining_percent).drop("host", "copy_of", "boilerplate")
+
+
+def _without_lines(texts: pd.Series, boilerplate: pd.Series) -> pd.Series:
+    """The texts without the lines whose normalised form has one of the hashes."""
+
+    def shorten(text: str, hashes: np.ndarray) -> str:
+        lines = text.split("\n")
+        keys = value_hashes([b" ".join(line.encode().lower().split()) for line in lines]).view(np.int64)
+        return "\n".join(line for line, gone in zip(lines, np.isin(keys, hashes), strict=True) if not gone)
+
+    return pd.Series([
+        text if hashes is None else shorten(text, hashes) for text, hashes in zip(texts, boilerplate, strict=True)
+    ], dtype=object)
+
+
+def _cleaned(docs: DataFrame, host: str, max_line_texts: int, min_remaining_percent: int) -> DataFrame:
+    """``docs`` without boilerplate lines in ``text``; ``_verdict`` holds the columns of ``line_rules``."""
+    judged = _judged(docs, host, max_line_texts, min_remaining_percent)
+    measures = [name for name in judged.columns if name not in ("host", "copy_of", "boilerplate")]
+    # Rows that repeat a document are judged alike, so one verdict serves them all.
+    verdicts = judged.groupBy(F.struct("doc_id", "host", "copy_of").alias("_judged")).agg(
+        F.first(F.struct(*measures)).alias("_verdict"), F.first("boilerplate").alias("_boilerplate")
+    )
+    return docs.join(verdicts, F.struct(*_identity(host)) == F.col("_judged")).withColumn(
+        "text", F.pandas_udf(_without_lines, "string")(F.col("text").cast("string"), "_boilerplate")
+    )
+
+
+def clean_documents(
+    docs: DataFrame,
+    host: str = "source",
+    max_line_texts: int = MAX_LINE_TEXTS,
+    min_remaining_percent: int = MIN_REMAINING_PERCENT,
+) -> DataFrame:
+    """The rows of ``docs`` that ``line_rules`` keeps, with their boilerplate lines taken out of ``text``.
+
+    All columns stay; a column ``n_chars`` is counted anew.
+    """
+    cleaned = _cleaned(docs, host, max_line_texts, min_remaining_percent).where("_verdict.kept")
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(*docs.columns)
+
+
+def quality_report(docs: DataFrame) -> DataFrame:
+    """The columns of ``line_rules`` and ``clean_sha256``, the digest of the text without boilerplate lines."""
+    cleaned = _cleaned(docs, "source", MAX_LINE_TEXTS, MIN_REMAINING_PERCENT)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return cleaned.select("_verdict.*", F.sha2(text, 256).alias("clean_sha256"))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """The measures and the verdict of every document of the corpus."""
-    return line_rules(spark.read.parquet(f"{root}/documents.parquet"))
+    """The measures, the verdict and the digest of the cleaned text of every document of the corpus."""
+    return quality_report(spark.read.parquet(f"{root}/documents.parquet"))
