@@ -179,6 +179,33 @@ def test_licence_phrases_and_notices(spark):
     assert (found[5].n_words, found[5].labels, found[5].score) == (0, "", 0.0)
 
 
+def test_standard_notices_and_licence_texts_are_found(spark):
+    cases = [
+        ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation, either version 3 of the License, "
+                "or (at your option) any later version."),
+        ("gpl", "You may convey verbatim copies of the Program's source code as you receive it, in any medium, provided "
+                "that you conspicuously and appropriately publish on each copy an appropriate copyright notice;"),
+        ("apache-2", "Subject to the terms and conditions of this License, each Contributor hereby grants to You a "
+                     "perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to "
+                     "reproduce, prepare Derivative Works of, publicly display, publicly perform, sublicense, and "
+                     "distribute the Work and such Derivative Works in Source or Object form."),
+        ("bsd", "1. Redistributions of source code must retain the above copyright notice, this list of conditions and "
+                "the following disclaimer."),
+        ("mit", "to deal in the Software without restriction, including without limitation the rights to use, copy, "
+                "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit"),
+        ("mpl-2", "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+        ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        ("cc-by,cc-by-nc,cc-by-sa", "This work is licensed under the Creative Commons "
+                                    "Attribution-NonCommercial-ShareAlike 4.0 International License."),
+        ("", "The general public may use the software of this library under the terms of the house rules."),
+    ]
+    before = "Some words of an article stand before the notice. " * 3
+    table = spark.createDataFrame([(i, before + text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(table).collect()}
+    assert found == {i: labels for i, (labels, _) in enumerate(cases)}
+
+
 def test_mixture_meets_targets_within_limits(docs):
     rows = mixture.mix_sources(docs).collect()
     assert sorted(rows) == sorted(mixture.mix_sources(docs.repartition(5)).collect())
