@@ -100,6 +100,13 @@ def test_repeated_passages_match_a_scan_of_all_strings(docs, texts):
     assert sum(x[1] for x in expected.values()) > 1000
 
 
+@pytest.mark.parametrize("places", [0, 3])
+def test_crowded_landmarks_give_the_same_passages_without_large_arrays(docs, monkeypatch, places):
+    expected = sorted(repeated_passages.removal_report(docs).collect())
+    monkeypatch.setattr(repeated_passages, "MAX_PLACES", places)
+    assert sorted(repeated_passages.removal_report(docs).collect()) == expected
+
+
 def test_suffix_arrays_match_sorting():
     draw = random.Random(3)
     for _ in range(500):

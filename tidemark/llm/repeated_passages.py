@@ -12,6 +12,8 @@ machine, so equal strings are first brought together:
 3. The other surroundings are cut out and brought together by what stands left and right of the
    landmark. A suffix array over the pieces, in blocks of eight bytes counted from the landmark,
    puts strings with the same blocks side by side; their ragged ends are compared exactly.
+4. A landmark with more than ``MAX_PLACES`` different surroundings would fill the memory with one
+   array. Its strings are hashed one by one and sorted, which spills to disk.
 
 Defined results: a NULL text is empty. Rows that repeat a ``doc_id`` with its text share one
 result. Rows without ``doc_id`` are left whole and are nobody's source. Strings never cross
@@ -26,6 +28,7 @@ from hashlib import sha256
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +41,7 @@ _SLACK = LENGTH - GRAM
 _BLOCK = 8
 _CORE_BLOCKS = (LENGTH - _BLOCK + 1) // _BLOCK
 _SYMBOLS_AT_ONCE = 1 << 17
+MAX_PLACES = 1 << 16
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -85,9 +89,13 @@ def _find_landmarks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per landmark up to two pieces: the strings reaching at least half the slack left, and right."""
+    """Per landmark up to two pieces: the strings reaching at least half the slack left, and right.
+
+    Landmarks in ``crowded`` give a row without a piece for each of their strings instead.
+    """
     half = _SLACK // 2
     for batch in batches:
+        yield from _hash_strings(batch)
         keys, docs, starts, marks, pieces = [], [], [], [], []
         for row in batch.to_pylist():
             text = row["text"].encode()
@@ -113,6 +121,28 @@ def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             )
 
 
+def _hash_strings(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Hash and place of every long string around the landmarks in ``crowded``."""
+    batch = batch.filter(pc.greater(pc.list_value_length(batch.column("crowded")), 0))
+    for part in slices(iter([batch]), "text"):
+        marks = part.rows.column("crowded")
+        rows = np.repeat(np.arange(part.rows.num_rows), pc.list_value_length(marks).to_numpy())
+        at = part.offsets[rows] + marks.flatten().to_numpy()
+        begin = (at[:, None] + np.arange(-_SLACK, 1)).ravel()
+        rows = np.repeat(rows, _SLACK + 1)
+        whole = (begin >= part.offsets[rows]) & (begin + LENGTH <= part.offsets[rows + 1])
+        # Strings between two landmarks can belong to both.
+        begin, first = np.unique(begin[whole], return_index=True)
+        rows = rows[whole][first]
+        n = len(begin)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(span_hashes(part.hash_sums(), begin, begin + LENGTH).view(np.int64)),
+             part.rows.column("doc_id").take(pa.array(rows)), pa.array(begin - part.offsets[rows], pa.int32()),
+             pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
+            ["key", "doc_id", "start", "mark", "piece"],
+        )
+
+
 def repeated_in_pieces(docs: np.ndarray, starts: np.ndarray, marks: np.ndarray, pieces: list[bytes]) -> tuple:
     """Documents and byte ranges of the long strings that also start earlier in another piece."""
     data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
@@ -163,9 +193,26 @@ def repeated_in_pieces(docs: np.ndarray, starts: np.ndarray, marks: np.ndarray,
 
 
 def _repeated_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Suffix arrays over pieces sorted by key; pieces of one key always meet in one array."""
+    """Suffix arrays over pieces sorted by key; pieces of one key always meet in one array.
+
+    Rows without a piece are strings. The first of a key is the source of the others, so only it is remembered.
+    """
     waiting: list[pa.RecordBatch] = []
     symbols = 0
+    source = np.zeros((3, 0), dtype=np.int64)
+
+    def later_strings(rows: pa.RecordBatch) -> pa.RecordBatch:
+        nonlocal source
+        table = np.stack([rows.column(name).to_numpy().astype(np.int64) for name in ("key", "doc_id", "start")])
+        table = np.concatenate([source, table], axis=1)
+        head = np.ones(table.shape[1], dtype=bool)
+        head[1:] = table[0, 1:] != table[0, :-1]
+        sources = table[:, np.maximum.accumulate(np.where(head, np.arange(len(head)), 0))]
+        source = sources[:, -1:]
+        _, document, start = table[:, (table != sources).any(axis=0)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x, pa.int64()) for x in (document, start, start + LENGTH)], ["doc_id", "start", "end"]
+        )
 
     def ranges(rows: pa.Table) -> pa.RecordBatch:
         keys = rows["key"].to_numpy()
@@ -183,6 +230,12 @@ def _repeated_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["doc_id", "start", "end"])
 
     for batch in batches:
+        is_string = pc.is_null(batch.column("piece"))
+        strings, batch = batch.filter(is_string), batch.filter(pc.invert(is_string))
+        if strings.num_rows:
+            yield later_strings(strings)
+        if not batch.num_rows:
+            continue
         waiting.append(batch)
         symbols += batch.num_rows * (LENGTH + GRAM) // _BLOCK
         if symbols >= _SYMBOLS_AT_ONCE:
@@ -220,18 +273,22 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         texts.mapInArrow(_find_landmarks, "landmark long, around long, doc_id long, at int")
         .withColumn("seen", F.rank().over(places))
         .select("doc_id", "at", "seen", F.min("around").over(everywhere).alias("low"),
-                F.max("around").over(everywhere).alias("high"))
+                F.max("around").over(everywhere).alias("high"),
+                F.sum((F.col("seen") == 1).cast("long")).over(everywhere).alias("places"))
         .where("seen > 1 or low != high")
-        .select("doc_id", "at", (F.col("seen") > 1).alias("copied"))
+        .select("doc_id", "at", (F.col("seen") > 1).alias("copied"), (F.col("places") > MAX_PLACES).alias("crowded"))
         .checkpoint()
     )
-    open_places = found.where("not copied").groupBy("doc_id").agg(F.collect_set("at").alias("landmarks"))
+    open_places = found.where("not copied").groupBy("doc_id").agg(
+        F.collect_set(F.when(~F.col("crowded"), F.col("at"))).alias("landmarks"),
+        F.collect_set(F.when(F.col("crowded"), F.col("at"))).alias("crowded"),
+    )
     pieces = (
-        texts.join(open_places, "doc_id").select("doc_id", "text", "landmarks")
+        texts.join(open_places, "doc_id").select("doc_id", "text", "landmarks", "crowded")
         .mapInArrow(_cut_surroundings, "key long, doc_id long, start int, mark int, piece binary")
     )
     compared = (
-        pieces.repartition("key").sortWithinPartitions("key")
+        pieces.repartition("key").sortWithinPartitions("key", "doc_id", "start")
         .mapInArrow(_repeated_ranges, "doc_id long, start long, end long")
     )
     copied = found.where("copied").select(
