@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -60,6 +61,15 @@ def test_fixity_audit_finds_exactly_the_damage(spark):
     assert fixity.audit_replicas(original.limit(0), original.limit(0)).count() == 0
 
 
+def test_fixity_audit_finds_damage_in_records_without_an_offset(spark):
+    # Deliberately damaged records, made up for this test.
+    rows = [(1, None, "a"), (1, None, "b"), (1, None, "b"), (1, 5, "c"), (2, None, "d"), (2, 3_000_000, "e")]
+    changed = [(1, None, "a"), (1, None, "b"), (1, None, "rotten"), (1, 5, "c"), (2, None, "d"), (2, 3_000_000, "e")]
+    schema = "archive long, offset long, payload string"
+    found = fixity.audit_replicas(spark.createDataFrame(rows, schema), spark.createDataFrame(changed, schema)).collect()
+    assert [tuple(r) for r in found] == [(1, None, sha256(b"b").hexdigest(), sha256(b"rotten").hexdigest())]
+
+
 def test_neighbours_reach_the_recall_of_a_full_search(spark):
     draw = np.random.default_rng(1)
     vectors = draw.standard_normal((3000, 24)).astype(np.float32)

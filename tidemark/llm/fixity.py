@@ -5,13 +5,14 @@ ranges inside, and one root stands for an archive. Two replicas compare roots fi
 where hashes differ, so equal archives cost one comparison and damage is found in a few joins.
 
 Defined results: a NULL payload hashes as missing content, unlike an empty one. Records stored twice at one
-offset hash in the order of their content. A record that only one replica holds has a NULL hash on the
+offset hash in the order of their content, and records without an offset count as stored at one. There,
+records that both replicas hold are equal and the others are reported in the order of their hashes. A record that only one replica holds has a NULL hash on the
 other side. Empty replicas are equal.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import ensure_checkpoint_dir
@@ -80,11 +81,29 @@ def audit_replicas(records: DataFrame, replica: DataFrame) -> DataFrame:
         below = [_inside(table, suspect, F.floor(F.col("node") / FAN_OUT)) for table in (nodes, other_nodes)]
         suspect = _differing(*below, "node")
     below = [_inside(table, suspect, F.floor(F.col("offset") / RANGE_BYTES)) for table in (leaves, other_leaves)]
-    return _differing(*below, "offset")
+    return _differing_records(*below)
+
+
+def _differing_records(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Records of either side that the other lacks, paired by archive and offset."""
+    sides = [F.sum(F.when(F.col("side") == side, 1).otherwise(0)) for side in (0, 1)]
+    surplus = (
+        left.withColumn("side", F.lit(0)).unionByName(right.withColumn("side", F.lit(1)))
+        .groupBy("archive", "offset", "hash").agg((sides[0] - sides[1]).alias("more"))
+        .where("more != 0")
+        .select("archive", "offset", "hash", "more", F.explode(F.sequence(F.lit(1), F.abs("more"))))
+        .withColumn("number", F.row_number().over(
+            Window.partitionBy("archive", "offset", F.col("more") > 0).orderBy("hash")
+        ))
+    )
+    return surplus.groupBy("archive", "offset", "number").agg(
+        F.max(F.when(F.col("more") > 0, F.col("hash"))).alias("hash"),
+        F.max(F.when(F.col("more") < 0, F.col("hash"))).alias("replica_hash"),
+    ).drop("number")
 
 
 def _inside(table: DataFrame, suspect: DataFrame, parent: Column) -> DataFrame:
     ranges = suspect.select(F.col("archive").alias("of_archive"), F.col("node").alias("of_node"))
     return table.join(
-        ranges, F.col("archive").eqNullSafe(F.col("of_archive")) & (parent == F.col("of_node")), "left_semi"
+        ranges, F.col("archive").eqNullSafe(F.col("of_archive")) & parent.eqNullSafe(F.col("of_node")), "left_semi"
     )
