@@ -31,8 +31,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of every group of linked near copies."""
-    return _only(docs, link_near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """The document with the smallest id of every group of linked near copies, once if its row is repeated."""
+    chosen = _only(docs, link_near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return chosen.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

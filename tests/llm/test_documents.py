@@ -12,6 +12,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tidemark.llm import bpe, licenses, mixture, near_duplicates, quality, repeated_passages
 from tidemark.llm.suffixes import suffix_array
 
@@ -76,6 +77,13 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert found == {doc: (len(sets[doc]), root(doc)) for doc in sets}
 
 
+def test_a_document_loaded_twice_is_kept_once(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    table = spark.createDataFrame([(1, text), (1, text), (2, text), (3, "another text")], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, table, "")
+    assert sorted(map(tuple, kept.collect())) == [(1, text), (3, "another text")]
+
+
 def test_frequent_shingles_are_indexed_in_combination(docs, monkeypatch):
     expected = sorted(near_duplicates.link_near_duplicates(docs).collect())
     monkeypatch.setattr(near_duplicates, "FREQUENT_DOCUMENTS", 2)
