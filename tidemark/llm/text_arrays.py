@@ -59,9 +59,9 @@ class Slice:
         np.cumsum(_BYTE_CODES[self.data] * powers(len(self.data)), out=sums[1:])
         return sums
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and row of every word, in text order."""
-        inside = ~SPACE[self.data]
+    def words(self, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and row of every word, in text order; ``space`` marks the bytes between words."""
+        inside = ~space[self.data]
         before = np.zeros(len(inside), dtype=bool)
         before[1:] = inside[:-1]
         after = np.zeros(len(inside), dtype=bool)
