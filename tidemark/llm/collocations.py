@@ -59,7 +59,7 @@ def _runs(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
 
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The run that starts at each word, up to three words or the end of its piece, counted per slice."""
-    for part in slices(batches, "text", lower=True):
+    for part in (piece for part in slices(batches, "text", lower=True) for piece in part.pieces(_BREAK)):
         text, starts, ends, words, rows = _runs(part)
         if not len(starts):
             continue

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
-from tidemark.llm.text_arrays import SLICE_BYTES, Slice, mix, slices, span_hashes, window_hashes
+from tidemark.llm.text_arrays import SLICE_BYTES, Slice, mix, slices, window_hashes
 from tidemark.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 4
@@ -46,13 +46,12 @@ BITMAP_WORDS = 8
 # Words of 64 bits, at most, in the table that tells most texts without a candidate pair before the join.
 FILTER_WORDS = 1 << 20
 
-_COUNT_AT_ONCE = 1 << 21
+_COUNT_AT_ONCE = 1 << 20
 
 
 def shingle_sets(part: Slice, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of every row as hashes, with their rows, sorted by row and hash."""
-    starts, ends, rows = part.words()
-    hashes = span_hashes(part.hash_sums(), starts, ends)
+    hashes, rows = part.word_hashes()
     n_words = np.bincount(rows, minlength=part.rows.num_rows)
     first = np.cumsum(n_words) - n_words
     shingles, owners = window_hashes(hashes, words), rows[: max(0, len(rows) - words + 1)]
@@ -240,8 +239,8 @@ def _texts_in_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(table), word == F.col("word")).where(F.getbit("bits", bit) == 1).select("doc_id", "text")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of nodes whose sets reach the threshold."""
+def verified_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of nodes whose sets reach the threshold; ``pairs`` also has ``doc_a`` and ``doc_b``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -318,7 +317,7 @@ def link_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
         .join(centres.alias("y"), meets & (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent))
         .select(*ordered).distinct().checkpoint()
     )
-    links = _verified(_similar_pairs(near_centres, sets, percent), texts, words, percent).checkpoint()
+    links = verified_pairs(_similar_pairs(near_centres, sets, percent), texts, words, percent).checkpoint()
 
     # Then every other pair that those links leave unconnected.
     labels = components(links)
@@ -334,7 +333,7 @@ def link_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
         .select(*ordered).distinct()
         .join(near_centres, ["a", "b"], "left_anti")
     )
-    labels = components(links.union(_verified(_similar_pairs(rest, sets, percent), texts, words, percent)))
+    labels = components(links.union(verified_pairs(_similar_pairs(rest, sets, percent), texts, words, percent)))
 
     placed = indexed.select("doc_id", "size", "node").join(labels, "node", "left").withColumn(
         "component", F.coalesce("component", "node")

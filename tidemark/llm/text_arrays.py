@@ -12,7 +12,8 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
+_USUAL = 2 * SLICE_BYTES
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -35,16 +36,21 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
 
 
-@cache
 def _powers(n: int, inverse: bool) -> np.ndarray:
     out = np.full(n, _INVERSE if inverse else _ODD, dtype=np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
+_usual_powers = cache(_powers)
+
+
 def powers(n: int, inverse: bool = False) -> np.ndarray:
-    """The first ``n`` powers of the hash base, or of its inverse, modulo 2**64."""
-    return _powers(1 << max(20, int(n).bit_length()), inverse)[:n]
+    """The first ``n`` powers of the hash base, or of its inverse, modulo 2**64.
+
+    Those for slices of the usual size are kept; longer ones last as long as their text is worked on.
+    """
+    return _usual_powers(_USUAL, inverse)[:n] if n <= _USUAL else _powers(n, inverse)
 
 
 class Slice:
@@ -74,6 +80,34 @@ class Slice:
         return starts, ends, np.searchsorted(self.offsets, starts, side="right") - 1
 
 
+    def pieces(self, breaks: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[Slice]:
+        """The slice itself, or a single long text in pieces of about ``limit`` bytes, each cut before a byte of ``breaks``."""
+        if len(self.data) <= 2 * limit or len(self.offsets) != 2:
+            yield self
+            return
+        start = 0
+        while start < len(self.data):
+            end = start + limit
+            while end < len(self.data):
+                found = np.flatnonzero(breaks[self.data[end : end + limit]])
+                if len(found):
+                    end += int(found[0])
+                    break
+                end += limit
+            end = min(end, len(self.data))
+            yield Slice(self.rows, self.data[start:end], np.array([0, end - start]))
+            start = end
+
+    def word_hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and row of every word, in text order. Long texts take no more memory at once than a slice."""
+        found = []
+        for piece in self.pieces(SPACE):
+            starts, ends, rows = piece.words()
+            found.append((span_hashes(piece.hash_sums(), starts, ends), rows))
+        hashes, rows = zip(*found, strict=True) if found else ([np.zeros(0, np.uint64)], [np.zeros(0, np.int64)])
+        return np.concatenate(hashes), np.concatenate(rows)
+
+
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the spans ``starts:ends``: equal bytes give equal hashes anywhere."""
     return mix((sums[ends] - sums[starts]) * powers(len(sums), inverse=True)[starts])
