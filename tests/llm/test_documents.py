@@ -161,7 +161,7 @@ def test_boilerplate_empties_only_documents_made_of_it(spark):
     rows += [(20 + i, f"{body} copied\nwith a second line", "host") for i in range(9)]
     rows += [(30 + i, f"{menu}\nonly {i}", None) for i in range(3)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    judged = quality.line_rules(table, max_line_texts=4).collect()
+    judged = quality.line_rules(table, max_line_percent=0, min_line_texts=4).collect()
     assert sorted(r.doc_id for r in judged if not r.kept) == [1, 2, 3, 4, 5]
 
 
@@ -170,13 +170,41 @@ def test_boilerplate_lines_are_taken_out_of_all_texts_but_the_first(spark):
     rows = [(i, f"Home |  About\n{body} {i}\n\nhome | about\nlast {i}", "host", 0) for i in range(6)]
     rows += [(5, rows[5][1], "host", 0), (None, f"HOME | about\n{body}", "host", 0), (9, f"home | about\n{body}", None, 0)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
-    cleaned = quality.clean_documents(table, max_line_texts=4)
+    cleaned = quality.clean_documents(table, max_line_percent=0, min_line_texts=4)
     assert cleaned.columns == table.columns
     found = sorted(((r.doc_id, r.text, r.n_chars) for r in cleaned.collect()), key=str)
     expected = {i: f"{body} {i}\n\nlast {i}" for i in range(6)} | {0: rows[0][1], None: body, 9: rows[8][1]}
     assert found == sorted(((r[0], expected[r[0]], len(expected[r[0]])) for r in rows), key=str)
 
 
+@pytest.mark.parametrize("table_lines", [quality.MAX_TABLE_LINES, -1])
+def test_shared_lines_match_a_plain_count(spark, monkeypatch, table_lines):
+    monkeypatch.setattr(quality, "MAX_TABLE_LINES", table_lines)
+    draw = random.Random(9)
+    lines = ["Home | About", "HOME  | about", "", "All rights reserved", "é É", "read more"]
+    texts = dict(enumerate([*odd_texts(), *("\n".join(draw.choices([*lines, f"own {i}"], k=6)) for i in range(40))]))
+    host = {doc: draw.choice([None, "a", "b"]) for doc in texts}
+    docs = spark.createDataFrame([(doc, text, host[doc]) for doc, text in texts.items()], "doc_id long, text string, source string")
+    texts = {doc: text or "" for doc, text in texts.items()}
+
+    def normalised(text):
+        return [b" ".join(line.lower().split()) for line in text.encode().split(b"\n")]
+
+    expected = {}
+    for doc, text in texts.items():
+        peers = sorted({texts[other]: other for other in sorted(texts, reverse=True) if host[other] == host[doc]}.items(),
+                       key=lambda item: item[1])
+        gone = 0
+        for line in normalised(text):
+            holders = [other for other, _ in peers if line in normalised(other)]
+            if line and len(holders) > 1 and 100 * len(holders) > 15 * len(peers) and holders[0] != text:
+                gone += len(line.split())
+        expected[doc] = gone
+    found = quality.line_rules(docs, max_line_percent=15, min_line_texts=1).collect()
+    assert {r.doc_id: r.n_boilerplate_words for r in found} == expected
+    assert sum(expected.values()) > 0
+
+
 def test_licence_phrases_and_notices(spark):
     texts = {
         1: "Released UNDER the MIT-License. Again: under the mit license",

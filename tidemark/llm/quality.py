@@ -1,10 +1,13 @@
 """Quality rules for documents: per-text measures and lines shared across a host's documents.
 
-A line that many different texts of one host carry is boilerplate: navigation, notices, footers.
-``line_rules`` counts, for every normalised line, the distinct texts of its host and rejects
-documents of which too little is left without the lines above the limit. ``clean_documents`` takes
-those lines out of every text but the first that carries them. Exact copies of a text count once
-and share its fate, so copying a page never turns its own lines into boilerplate.
+A line that a good share of a host's texts carry is boilerplate: navigation, notices, footers. ``line_rules``
+counts, for every normalised line, the distinct texts of its host and rejects documents of which too little is left
+without the lines above the limit. ``clean_documents`` takes those lines out of every text but the first that
+carries them. Exact copies of a text count once and share its fate, so copying a page never turns its own lines
+into boilerplate.
+
+Only line hashes are shuffled. The boilerplate lines are few, so a second pass over the texts looks them up in a
+broadcast table; if there are more than ``MAX_TABLE_LINES``, they are joined to the texts instead.
 
 Defined results: a NULL or empty text has no words and no lines, fails the base rules and is
 never depleted. A NULL host is a host of its own. Repeated rows count as copies of one text.
@@ -16,21 +19,24 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.llm.text_arrays import slices, span_hashes, value_hashes, window_hashes
+from tidemark.llm.text_arrays import Slice, slices, value_hashes, window_hashes
 from tidemark.session import ensure_checkpoint_dir
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-MAX_LINE_TEXTS = 100
+# A line is boilerplate when more texts of its host carry it than this percentage, and more than this number.
+MAX_LINE_PERCENT = 5
+MIN_LINE_TEXTS = 20
 MIN_REMAINING_PERCENT = 20
+MAX_TABLE_LINES = 1 << 20
 
 _SYMBOLS = b"#*$%&|<>"
-_MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_boilerplate_words")
 
 
 def _repeated_words(hashes: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
@@ -53,160 +59,171 @@ def _repeated_words(hashes: np.ndarray, rows: np.ndarray, n_rows: int) -> np.nda
     return np.bincount(rows[covered], minlength=n_rows)
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lines(part: Slice) -> tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray]:
+    """The lines of every row, and for all of them in a row the row, the words and the hash of the normalised line.
+
+    Lines without a word have the hash 0.
+    """
+    raw = part.data.tobytes()
+    lines = [raw[a:b].split(b"\n") for a, b in zip(part.offsets[:-1].tolist(), part.offsets[1:].tolist(), strict=True)]
+    words = [line.lower().split() for row in lines for line in row]
+    n_words = np.array([len(line) for line in words], dtype=np.int64)
+    hashes = np.where(n_words > 0, value_hashes([b" ".join(line) for line in words]).view(np.int64), 0)
+    return lines, np.repeat(np.arange(len(lines)), [len(row) for row in lines]), n_words, hashes
+
+
+def _line_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
-        n_rows = part.rows.num_rows
-        starts, ends, rows = part.words()
-        sums = part.hash_sums()
-        n_words = np.bincount(rows, minlength=n_rows)
-        repeated = _repeated_words(span_hashes(sums, starts, ends), rows, n_rows)
-        raw = part.data.tobytes()
-        chars, symbols, repeats, lines, line_words = [], [], [], [], []
-        for row in range(n_rows):
-            text = raw[part.offsets[row] : part.offsets[row + 1]]
-            solid = b"".join(text.split())
-            chars.append(len(solid.decode("utf-8", "replace")))
-            symbols.append(len(text) - len(text.translate(None, _SYMBOLS)))
-            full = [line for line in text.split(b"\n") if line and not line.isspace()]
-            repeats.append(len(full) - len(set(full)))
-            normalised: dict[bytes, int] = {}
-            for line in full:
-                words = line.lower().split()
-                key = b" ".join(words)
-                normalised[key] = normalised.get(key, 0) + len(words)
-            lines.append(list(normalised))
-            line_words.append(list(normalised.values()))
-        yield pa.RecordBatch.from_arrays(
-            [
-                part.rows.column("doc_id"),
-                part.rows.column("host"),
-                *(pa.array(x, pa.int64()) for x in (n_words, chars, symbols, repeats, repeated)),
-                part.rows.column("copy_of"),
-                pa.ListArray.from_arrays(
-                    pa.array(np.cumsum([0, *map(len, lines)]), pa.int32()),
-                    pa.array(value_hashes([line for row in lines for line in row]).view(np.int64)),
-                ),
-                pa.array(line_words, pa.list_(pa.int64())),
-            ],
-            ["doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "copy_of",
-             "lines", "line_words"],
-        )
-
-
-def _identity(host: str) -> list[Column]:
-    """What tells texts apart: document, host and a hash of the text. Equal ones are judged alike."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.col(host).cast("string").alias("host"),
-            F.xxhash64(text).alias("copy_of")]
-
-
-def _judged(docs: DataFrame, host: str, max_line_texts: int, min_remaining_percent: int) -> DataFrame:
-    """The columns of ``line_rules``, the identity of the text and the hashes of its ``boilerplate`` lines.
-
-    Documents travel through the shuffles as line hashes, never as text.
+        _, rows, n_words, hashes = _lines(part)
+        rows, hashes = np.unique(np.stack([rows, hashes])[:, n_words > 0], axis=1)
+        ends = np.cumsum(np.bincount(rows, minlength=part.rows.num_rows))
+        found = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(hashes))
+        yield part.rows.drop_columns("text").append_column("lines", found)
+
+
+def _judge(common: np.ndarray | None):
+    """Measure every text and take its boilerplate lines out.
+
+    ``common`` holds ``on_host``, ``line`` and ``first_text`` of boilerplate lines, in order; without it, the column
+    ``boilerplate`` lists those of each text.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    measured = (
-        docs.select(*_identity(host), F.col("text").cast("string").alias("text"))
-        .mapInArrow(_measure, f"doc_id long, host string, {_MEASURES}, copy_of long, lines array<long>, "
-                              "line_words array<long>")
-        .withColumn("row", F.monotonically_increasing_id())
-        .checkpoint()
-    )
-    lines = measured.select(
-        "row", "doc_id", "host", "copy_of", F.explode(F.arrays_zip("lines", "line_words")).alias("line")
-    ).select("row", "doc_id", "host", "copy_of", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
+
+    def boilerplate(part: Slice, rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        if common is None:
+            lists = part.rows.column("boilerplate").fill_null([]).to_pylist()
+            return np.array([line in lists[row] for row, line in zip(rows.tolist(), hashes.tolist(), strict=True)], dtype=bool)
+        wanted = np.zeros(len(rows), dtype=common.dtype)
+        wanted["on_host"], wanted["line"] = part.rows.column("host_hash").to_numpy()[rows], hashes
+        at = np.searchsorted(common[["on_host", "line"]], wanted[["on_host", "line"]])
+        found = common[np.minimum(at, len(common) - 1)] if len(common) else wanted
+        same = (found["on_host"] == wanted["on_host"]) & (found["line"] == hashes) & (hashes != 0) & (len(common) > 0)
+        return same & (found["first_text"] != part.rows.column("copy_of").to_numpy()[rows])
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            n_rows = part.rows.num_rows
+            word_hashes, word_rows = part.word_hashes()
+            repeated = _repeated_words(word_hashes, word_rows, n_rows)
+            lines, rows, n_words, hashes = _lines(part)
+            gone = boilerplate(part, rows, hashes)
+            first = np.searchsorted(rows, np.arange(n_rows))
+            texts = part.rows.column("text").to_pylist()
+            chars, symbols, repeats = [], [], []
+            for row, own in enumerate(lines):
+                text = b"\n".join(own)
+                chars.append(len(b"".join(text.split()).decode("utf-8", "replace")))
+                symbols.append(len(text) - len(text.translate(None, _SYMBOLS)))
+                full = [line for line in own if line and not line.isspace()]
+                repeats.append(len(full) - len(set(full)))
+            for row in np.unique(rows[gone]).tolist():
+                left = zip(lines[row], gone[first[row] : first[row] + len(lines[row])].tolist(), strict=True)
+                texts[row] = b"\n".join(line for line, out in left if not out).decode()
+            measures = (np.bincount(word_rows, minlength=n_rows), chars, symbols, repeats, repeated,
+                        np.bincount(rows[gone], n_words[gone], minlength=n_rows).astype(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [part.rows.column("others"), pa.array(texts, pa.string()), *(pa.array(x, pa.int64()) for x in measures)],
+                ["others", "text", *_MEASURES],
+            )
+
+    return judge
+
+
+def _common_lines(identified: DataFrame, max_line_percent: int, min_line_texts: int) -> tuple[DataFrame, DataFrame]:
+    """The lines of every text, and the boilerplate lines with the text that carried each first."""
+    texts = identified.select("doc_id", "host_hash", "copy_of", "text").mapInArrow(
+        _line_lists, "doc_id long, host_hash long, copy_of long, lines array<long>"
+    ).checkpoint()
+    size = texts.groupBy("host_hash", "copy_of").agg(F.lit(1)).groupBy("host_hash").agg(F.count(F.lit(1)).alias("host_texts"))
+    lines = texts.select("doc_id", "host_hash", "copy_of", F.explode("lines").alias("line"))
     common = (
-        lines.groupBy("host", "line", "copy_of").agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("host", "line")
-        .agg(F.count(F.lit(1)).alias("texts"), F.min_by("copy_of", "doc_id").alias("first_text"))
-        .where(F.col("texts") > max_line_texts)
-        .select(F.col("host").alias("on_host"), F.col("line").alias("on_line"), "first_text")
+        lines.groupBy("host_hash", "line", "copy_of").agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("host_hash", "line")
+        .agg(F.count(F.lit(1)).alias("texts"), F.min_by("copy_of", F.struct(F.col("doc_id").isNull(), "doc_id", "copy_of")).alias("first_text"))
+        .where(F.col("texts") > min_line_texts)
+        .join(size, "host_hash").where(100 * F.col("texts") > max_line_percent * F.col("host_texts"))
+        .select(F.col("host_hash").alias("on_host"), "line", "first_text")
     )
-    removed = (
-        lines.join(common, F.col("host").eqNullSafe(F.col("on_host")) & (F.col("line") == F.col("on_line")))
-        .where(F.col("copy_of") != F.col("first_text"))
-        .groupBy("row").agg(F.sum("words").alias("words"), F.collect_list("line").alias("boilerplate"))
+    return lines, common.checkpoint()
+
+
+def _cleaned(
+    docs: DataFrame, host: str, max_line_percent: int, min_line_texts: int, min_remaining_percent: int
+) -> DataFrame:
+    """``text`` without boilerplate lines, the other columns in ``others``, and the columns of ``line_rules``."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    text = F.col("text").cast("string")
+    identified = docs.select(
+        F.struct(*[name for name in docs.columns if name != "text"]).alias("others"),
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col(host).cast("string")).alias("host_hash"),
+        F.xxhash64(F.coalesce(text, F.lit(""))).alias("copy_of"), text.alias("text"),
     )
-    n_boilerplate = F.coalesce("words", F.lit(0))
+    lines, common = _common_lines(identified, max_line_percent, min_line_texts)
+    table = None
+    if common.count() <= MAX_TABLE_LINES:
+        rows = common.orderBy("on_host", "line").toArrow()
+        table = np.zeros(len(rows), dtype=[(name, np.int64) for name in rows.column_names])
+        for name in rows.column_names:
+            table[name] = rows[name].to_numpy()
+    else:
+        own = (F.col("host_hash") == F.col("on_host")) & (lines["line"] == common["line"]) & (F.col("copy_of") != F.col("first_text"))
+        listed = lines.join(common, own).groupBy("host_hash", "copy_of").agg(F.collect_set(lines["line"]).alias("boilerplate"))
+        identified = identified.join(listed, ["host_hash", "copy_of"], "left")
+    schema = T.StructType([identified.schema["others"], T.StructField("text", T.StringType())])
+    for name in _MEASURES:
+        schema.add(name, T.LongType())
+    judged = identified.drop("doc_id").mapInArrow(_judge(table), schema)
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
-    depleted = (n_boilerplate > 0) & (
-        100 * (F.col("n_words") - n_boilerplate) < min_remaining_percent * F.col("n_words")
-    )
-    return measured.join(removed, "row", "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base_failed.alias("base_failed"),
-        (~base_failed & ~depleted).alias("kept"),
-        n_boilerplate.alias("n_boilerplate_words"),
-        "host", "copy_of", "boilerplate",
+    depleted = (F.col("n_boilerplate_words") > 0) & (
+        100 * (F.col("n_words") - F.col("n_boilerplate_words")) < min_remaining_percent * F.col("n_words")
     )
+    return judged.withColumns({"base_failed": base_failed, "kept": ~base_failed & ~depleted})
+
+
+def _verdict() -> list[Column | str]:
+    return [F.col("others.doc_id").cast("long").alias("doc_id"), *_MEASURES[:-1], "base_failed", "kept", _MEASURES[-1]]
 
 
 def line_rules(
     docs: DataFrame,
     host: str = "source",
-    max_line_texts: int = MAX_LINE_TEXTS,
+    max_line_percent: int = MAX_LINE_PERCENT,
+    min_line_texts: int = MIN_LINE_TEXTS,
     min_remaining_percent: int = MIN_REMAINING_PERCENT,
 ) -> DataFrame:
     """Measure every document and judge it by the base rules and by its boilerplate.
 
-    Returns one row per input row: the measures, ``base_failed``, ``n_boilerplate_words`` (words in
-    lines that more than ``max_line_texts`` texts of the host carry, unless this text was their
-    first) and ``kept``: false if a base rule fails or less than ``min_remaining_percent`` of the
-    words remain.
+    Returns one row per input row: the measures, ``base_failed``, ``n_boilerplate_words`` (words in lines that more
+    than ``max_line_percent`` of the host's texts and more than ``min_line_texts`` carry, unless this text was their
+    first) and ``kept``: false if a base rule fails or less than ``min_remaining_percent`` of the words remain.
     """
-    return _judged(docs, host, max_line_texts, min_remaining_percent).drop("host", "copy_of", "boilerplate")
-
-
-def _without_lines(texts: pd.Series, boilerplate: pd.Series) -> pd.Series:
-    """The texts without the lines whose normalised form has one of the hashes."""
-
-    def shorten(text: str, hashes: np.ndarray) -> str:
-        lines = text.split("\n")
-        keys = value_hashes([b" ".join(line.encode().lower().split()) for line in lines]).view(np.int64)
-        return "\n".join(line for line, gone in zip(lines, np.isin(keys, hashes), strict=True) if not gone)
-
-    return pd.Series([
-        text if hashes is None else shorten(text, hashes) for text, hashes in zip(texts, boilerplate, strict=True)
-    ], dtype=object)
-
-
-def _cleaned(docs: DataFrame, host: str, max_line_texts: int, min_remaining_percent: int) -> DataFrame:
-    """``docs`` without boilerplate lines in ``text``; ``_verdict`` holds the columns of ``line_rules``."""
-    judged = _judged(docs, host, max_line_texts, min_remaining_percent)
-    measures = [name for name in judged.columns if name not in ("host", "copy_of", "boilerplate")]
-    # Rows that repeat a document are judged alike, so one verdict serves them all.
-    verdicts = judged.groupBy(F.struct("doc_id", "host", "copy_of").alias("_judged")).agg(
-        F.first(F.struct(*measures)).alias("_verdict"), F.first("boilerplate").alias("_boilerplate")
-    )
-    return docs.join(verdicts, F.struct(*_identity(host)) == F.col("_judged")).withColumn(
-        "text", F.pandas_udf(_without_lines, "string")(F.col("text").cast("string"), "_boilerplate")
-    )
+    return _cleaned(docs, host, max_line_percent, min_line_texts, min_remaining_percent).select(*_verdict())
 
 
 def clean_documents(
     docs: DataFrame,
     host: str = "source",
-    max_line_texts: int = MAX_LINE_TEXTS,
+    max_line_percent: int = MAX_LINE_PERCENT,
+    min_line_texts: int = MIN_LINE_TEXTS,
     min_remaining_percent: int = MIN_REMAINING_PERCENT,
 ) -> DataFrame:
     """The rows of ``docs`` that ``line_rules`` keeps, with their boilerplate lines taken out of ``text``.
 
     All columns stay; a column ``n_chars`` is counted anew.
     """
-    cleaned = _cleaned(docs, host, max_line_texts, min_remaining_percent).where("_verdict.kept")
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+    kept = _cleaned(docs, host, max_line_percent, min_line_texts, min_remaining_percent).where("kept")
+    columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return kept.select(*[column.alias(name) for name, column in columns.items()])
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
     """The columns of ``line_rules`` and ``clean_sha256``, the digest of the text without boilerplate lines."""
-    cleaned = _cleaned(docs, "source", MAX_LINE_TEXTS, MIN_REMAINING_PERCENT)
+    cleaned = _cleaned(docs, "source", MAX_LINE_PERCENT, MIN_LINE_TEXTS, MIN_REMAINING_PERCENT)
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return cleaned.select("_verdict.*", F.sha2(text, 256).alias("clean_sha256"))
+    return cleaned.select(*_verdict(), F.sha2(text, 256).alias("clean_sha256"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

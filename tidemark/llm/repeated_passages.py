@@ -271,6 +271,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     everywhere = Window.partitionBy("landmark")
     found = (
         texts.mapInArrow(_find_landmarks, "landmark long, around long, doc_id long, at int")
+        .repartition("landmark")  # serves both windows
         .withColumn("seen", F.rank().over(places))
         .select("doc_id", "at", "seen", F.min("around").over(everywhere).alias("low"),
                 F.max("around").over(everywhere).alias("high"),
