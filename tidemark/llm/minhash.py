@@ -5,10 +5,10 @@ and a position keeps the smallest rank, with a random fraction, that any shingle
 gives two positions the same rank, estimates vary less than with independent hashes. Ranks are dealt out in rounds,
 and a document is left alone once every position holds a rank of the rounds so far: most need two or three.
 
-Documents whose signatures agree in a whole band become candidates; signatures that differ in too many bits are
-dropped, and the others are compared by their full shingle sets. Every document of a band is first compared with one
-of them. Where that leaves a band in several groups, the documents outside its largest group are compared with
-the rest. The links make groups, each kept by its smallest ``doc_id``. Equal sets count as one throughout.
+Documents whose signatures agree in a whole band become candidates. Those whose signatures or bitmaps show that
+their sets differ too much are dropped, the others compared by their full shingle sets. Every document of a band is
+first compared with two of them. Where that leaves a band in several groups, the documents outside its largest group
+are compared with the rest. The links make groups, each kept by its smallest ``doc_id``. Equal sets count as one.
 
 With the default bands, two documents at the threshold miss each other once in 20,000 times, closer ones less.
 
@@ -28,7 +28,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
-from tidemark.llm.near_duplicates import set_keys, shingle_sets, verified_pairs
+from tidemark.llm.near_duplicates import (
+    BITMAP_WORDS, set_bitmaps, set_keys, shingle_sets, similar_bitmaps, verified_pairs,
+)
 from tidemark.llm.text_arrays import mix, slices
 from tidemark.session import ensure_checkpoint_dir
 
@@ -90,20 +92,21 @@ def _sign(words: int):
                     ),
                     pa.array(bits[:, 0]),
                     pa.array(bits[:, 1]),
+                    set_bitmaps(shingles, rows, np.full(n_rows, BITMAP_WORDS)),
                 ],
-                ["doc_id", "size", "node", "bands", "low", "high"],
+                ["doc_id", "size", "node", "bands", "low", "high", "bitmap"],
             )
 
     return sign
 
 
 def _comparable(x: str, y: str, percent: int) -> Column:
-    """Whether sizes and signatures leave a link possible."""
+    """Whether sizes, signatures and bitmaps of the sets leave a link possible."""
     one, other = (lambda name: F.col(f"{x}.{name}")), (lambda name: F.col(f"{y}.{name}"))
     different = sum((F.bit_count(one(half).bitwiseXOR(other(half))) for half in ("low", "high")), F.lit(0))
     return (100 * F.least(one("size"), other("size")) >= percent * F.greatest(one("size"), other("size"))) & (
         different <= MOST_DIFFERENT_BITS
-    )
+    ) & similar_bitmaps(x, y, percent)
 
 
 def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -127,22 +130,25 @@ def group_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = texts.mapInArrow(
-        _sign(words), "doc_id long, size long, node long, bands array<long>, low long, high long"
+        _sign(words), "doc_id long, size long, node long, bands array<long>, low long, high long, bitmap array<long>"
     ).checkpoint()
     sets = signed.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), *[F.first(name).alias(name) for name in ("size", "bands", "low", "high")]
+        F.min("doc_id").alias("doc_id"), *[F.first(name).alias(name) for name in ("size", "bands", "low", "high", "bitmap")]
     ).checkpoint()
 
     members = sets.select("node", F.explode("bands").alias("band"))
-    centres = members.groupBy("band").agg(F.min("node").alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = members.join(centres.drop("n"), "band").checkpoint()
+    centres = members.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("other")).where("centre < other")
+    shared = members.join(centres, "band").checkpoint()
     sets = sets.drop("bands")
-    to_centres = shared.where("node != centre").select(*_in_order("node", "centre")).distinct().checkpoint()
+    to_centres = (
+        shared.select("node", F.explode(F.array("centre", "other")).alias("centre")).where("node != centre")
+        .select(*_in_order("node", "centre")).distinct().checkpoint()
+    )
     links = _links(to_centres, sets, texts, words, percent).checkpoint()
 
     labelled = (
         shared.select("band", "node").join(components(links), "node", "left").join(sets, "node")
-        .select("band", "node", "size", "low", "high", F.coalesce("component", "node").alias("component"))
+        .select("band", "node", "size", "low", "high", "bitmap", F.coalesce("component", "node").alias("component"))
     )
     largest = (
         labelled.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))

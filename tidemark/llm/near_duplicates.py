@@ -171,7 +171,7 @@ def _most_different(total: Column, percent: int) -> Column:
     return total - 2 * F.ceil(total * percent / F.lit(100 + percent))
 
 
-def _similar_bitmaps(a: str, b: str, percent: int) -> Column:
+def similar_bitmaps(a: str, b: str, percent: int) -> Column:
     """Whether the bitmaps of two sets leave a link possible."""
     bits = [F.bit_count(F.col(f"{a}.bitmap")[i].bitwiseXOR(F.col(f"{b}.bitmap")[i])) for i in range(BITMAP_WORDS)]
     return sum(bits[1:], bits[0]) <= _most_different(F.col(f"{a}.size") + F.col(f"{b}.size"), percent)
@@ -329,7 +329,7 @@ def link_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
         labelled.alias("x")
         .join(labelled.alias("y"), meets & (F.col("x.node") < F.col("y.node"))
               & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent)
-              & _similar_bitmaps("x", "y", percent))
+              & similar_bitmaps("x", "y", percent))
         .select(*ordered).distinct()
         .join(near_centres, ["a", "b"], "left_anti")
     )
