@@ -76,7 +76,10 @@ def test_signatures_estimate_overlap_better_than_independent_hashes():
     assert np.std(estimates) < 0.9 * math.sqrt(2 / 9 / minhash.POSITIONS)
 
 
-def test_phrases_match_a_plain_count(docs, rows):
+@pytest.mark.parametrize("sample_share", [0.0, 1.0])
+def test_phrases_match_a_plain_count(docs, rows, monkeypatch, sample_share):
+    # With a full sample some pairs are crowded, and their runs are spread.
+    monkeypatch.setattr(collocations, "SAMPLE_SHARE", sample_share)
     counts = defaultdict(Counter)
     for _, text, lang, *_ in rows:
         for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(ASCII_LOWER)):

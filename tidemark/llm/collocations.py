@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.text_arrays import Slice, mix, slices, span_hashes
+from tidemark.llm.text_arrays import Slice, mix, slices, span_hashes, value_hashes
 from tidemark.session import ensure_checkpoint_dir
 
 MIN_COUNT = 10
@@ -29,6 +29,8 @@ MIN_COUNT = 10
 ABSORBED_PERCENT = 50
 BEST = 2000
 LONGEST = 3
+# Share of the texts that shows which pairs start very many runs.
+SAMPLE_SHARE = 0.01
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[*b".,;:!?\n\x0b\x0c\r"]] = True
@@ -57,28 +59,60 @@ def _runs(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
     return text, new_ends - lengths, new_ends[last] if len(last) else last, words, rows
 
 
-def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The run that starts at each word, up to three words or the end of its piece, counted per slice."""
-    for part in (piece for part in slices(batches, "text", lower=True) for piece in part.pieces(_BREAK)):
-        text, starts, ends, words, rows = _runs(part)
-        if not len(starts):
-            continue
-        langs = part.rows.column("lang").dictionary_encode()
-        codes = langs.indices.to_numpy()[rows].astype(np.uint64)
-        keys = mix(span_hashes(Slice(None, text, np.zeros(0)).hash_sums(), starts, ends) + codes)
-        _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-        sizes = ends[first] - starts[first]
-        offsets = np.concatenate([[0], np.cumsum(sizes)])
-        chosen = text[np.arange(offsets[-1]) + np.repeat(starts[first] - offsets[:-1], sizes)]
-        yield pa.RecordBatch.from_arrays(
-            [
-                langs.dictionary.take(langs.indices.take(pa.array(rows[first]))),
-                pa.array(words[first].astype(np.int32)),
-                pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(chosen)),
-                pa.array(counts),
-            ],
-            ["lang", "words", "phrase", "n"],
-        )
+def _edges(crowded: np.ndarray):
+    """Count, per slice, the run that starts at each word: up to three words, or to the end of its piece.
+
+    A run whose first two words are in ``crowded`` is counted ``alone``, and the pair by a row of its own.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (piece for part in slices(batches, "text", lower=True) for piece in part.pieces(_BREAK)):
+            text, starts, ends, words, rows = _runs(part)
+            if not len(starts):
+                continue
+            langs = part.rows.column("lang").dictionary_encode()
+            codes = langs.indices.to_numpy()[rows].astype(np.uint64)
+            sums = Slice(None, text, np.zeros(0)).hash_sums()
+            keys = mix(span_hashes(sums, starts, ends) + codes)
+            _, first, counts = np.unique(keys, return_index=True, return_counts=True)
+            whole = np.flatnonzero(words[first] == LONGEST)
+            pair_ends = starts[first[whole] + 2] - 1
+            pairs = span_hashes(sums, starts[first[whole]], pair_ends)
+            alone = np.zeros(len(first), dtype=bool)
+            alone[whole] = np.isin(pairs, crowded)
+            _, example, group = np.unique(mix(pairs + codes[first[whole]])[alone[whole]], return_index=True, return_inverse=True)
+            example = np.flatnonzero(alone[whole])[example]
+            begin = np.concatenate([starts[first], starts[first[whole[example]]]])
+            sizes = np.concatenate([ends[first], pair_ends[example]]) - begin
+            offsets = np.concatenate([[0], np.cumsum(sizes)])
+            chosen = text[np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], sizes)]
+            n_pairs = len(example)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    langs.dictionary.take(langs.indices.take(pa.array(np.concatenate([rows[first], rows[first[whole[example]]]])))),
+                    pa.array(np.concatenate([words[first], np.full(n_pairs, 2)]).astype(np.int32)),
+                    pa.StringArray.from_buffers(len(begin), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(chosen)),
+                    pa.array(np.concatenate([alone, np.zeros(n_pairs, dtype=bool)])),
+                    pa.array(np.concatenate([counts, np.bincount(group, counts[alone], minlength=n_pairs).astype(np.int64)])),
+                ],
+                ["lang", "words", "phrase", "alone", "n"],
+            )
+
+    return count
+
+
+_RUNS = "lang string, words int, phrase string, alone boolean, n long"
+
+
+def crowded_pairs(texts: DataFrame) -> np.ndarray:
+    """Hashes of the pairs that start more than a thousandth of the runs in a sample, so at most a thousand.
+
+    They only decide which runs are spread over tasks, never a result.
+    """
+    runs = texts.sample(SAMPLE_SHARE, seed=0).mapInArrow(_edges(np.zeros(0, np.uint64)), _RUNS)
+    pairs = runs.groupBy(_first_words(2).alias("pair")).agg(F.sum("n").alias("n"))
+    total = pairs.agg(F.sum("n")).scalar()
+    return value_hashes([row.pair.encode() for row in pairs.where(1000 * F.col("n") > total).select("pair").collect()])
 
 
 def _first_words(words: int) -> Column:
@@ -95,18 +129,25 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     texts = docs.select(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text")
     )
-    counts = texts.mapInArrow(_edges, "lang string, words int, phrase string, n long")
-    counts = counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
-    for words in range(LONGEST, 1, -1):
-        # What leaves a node adds up to its count, together with the shorter runs, which end a piece there.
-        itself = F.struct("words", "phrase", "n")
-        node = F.struct(F.lit(words - 1).alias("words"), _first_words(words - 1).alias("phrase"), F.col("n").alias("n"))
-        counts = counts.select("lang", F.inline(
-            F.when(F.col("words") != words, F.array(itself))
-            .when(F.col("n") >= min_count, F.array(itself, node))
-            .otherwise(F.array(node))
-        )).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
-    return counts.checkpoint()
+    # All runs that leave a node meet in one task, which counts the edges and the node in one shuffle.
+    home = F.when(F.col("alone"), F.col("phrase")).otherwise(_first_words(2))
+    edges = (
+        texts.mapInArrow(_edges(crowded_pairs(texts)), _RUNS).repartition("lang", home)
+        .groupBy("lang", home.alias("home"), "words", "phrase", "alone").agg(F.sum("n").alias("n"))
+    )
+    frequent = (F.col("words") == LONGEST) & (F.col("n") >= min_count)
+    nodes = edges.groupBy("lang", "home").agg(
+        F.coalesce(F.sum(F.when(~F.col("alone"), F.col("n"))), F.lit(0)).alias("n"),
+        F.collect_list(F.when(frequent, F.struct("words", "phrase", "n"))).alias("edges"),
+    )
+    pair = F.struct(F.lit(2).alias("words"), F.col("home").alias("phrase"), F.col("n").alias("n"))
+    word = F.struct(F.lit(1).alias("words"), F.substring_index("home", " ", 1).alias("phrase"), F.col("n").alias("n"))
+    is_pair = F.contains("home", F.lit(" ")) & (F.col("n") >= min_count)
+    return (
+        nodes.select("lang", F.inline(F.concat("edges", F.when(is_pair, F.array(pair, word)).otherwise(F.array(word)))))
+        .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where("n > 0")
+        .checkpoint()
+    )
 
 
 def fixed_expressions(edges: DataFrame) -> DataFrame:
