@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ks_limit_p_value, safe_ratio
+from tidemark.functions.exact_ks import exact_p_values
 from tidemark.operators.ordering import running_totals
 from tidemark.operators.outliers import long_values
 from tidemark.operators.timeline import BASELINE, CURRENT
@@ -73,6 +74,26 @@ def ks_drift(stats: DataFrame, alpha: float = 0.05, keys: Sequence[str] = ("seri
     )
 
 
+def exact_ks_drift(
+    stats: DataFrame, alpha: float = 0.05, keys: Sequence[str] = ("series_id",), largest: int = 10_000
+) -> DataFrame:
+    """Exact p-value where neither sample has more than ``largest`` values, else that of ``ks_drift``.
+
+    A p-value depends only on the two sizes and the distance, which many series share, so it is worked out once
+    for each combination.
+    """
+    sizes = ["n_baseline", "n_current", "statistic"]
+    short = F.col("statistic").isNotNull() & (F.greatest("n_baseline", "n_current") <= largest)
+    known = stats.where(short).select(*sizes).distinct().select(*sizes, exact_p_values(*sizes).alias("_tm_exact"))
+    joined = stats.join(known, sizes, "left")
+    exact = F.when(F.col("statistic").isNotNull(), F.col("_tm_exact").isNotNull())
+    limit = ks_limit_p_value(F.col("statistic"), F.col("n_baseline"), F.col("n_current"))
+    p = F.coalesce("_tm_exact", limit)
+    return joined.select(
+        *keys, "feature", "statistic", p.alias("p_value"), exact.alias("exact"), (p < F.lit(alpha)).alias("drifted")
+    )
+
+
 def drifted_features(verdicts: DataFrame, keys: Sequence[str] = ("series_id",)) -> DataFrame:
     """Sorted names of drifted features, their count and the number tested (NULL verdicts count)."""
     return verdicts.groupBy(*keys).agg(

@@ -13,6 +13,11 @@ from tidemark.sources.files import write_partitioned
 
 STATE_COLUMNS = ("series_id", "ds", "obs_id", "y", "price", "promotion", "loaded_at")
 
+# Declared, as a table whose first delivery had no dated row holds no file to infer it from.
+STATE_SCHEMA = (
+    "series_id bigint, ds timestamp_ntz, obs_id bigint, y double, price double, promotion int, loaded_at timestamp, ds_month string"
+)
+
 EXPORT_SCHEMA = T.StructType(
     [
         T.StructField("obs_id", T.LongType()),
@@ -67,7 +72,7 @@ def _state_rows(feed: DataFrame) -> DataFrame:
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*STATE_COLUMNS)
+    return spark.read.schema(STATE_SCHEMA).parquet(target).select(*STATE_COLUMNS)
 
 
 def upsert(spark: SparkSession, target: str, feed: DataFrame) -> None:
@@ -80,7 +85,7 @@ def upsert(spark: SparkSession, target: str, feed: DataFrame) -> None:
     """
     updates = _state_rows(feed)
     try:
-        current = spark.read.parquet(target)
+        current = spark.read.schema(STATE_SCHEMA).parquet(target)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -129,10 +129,31 @@ def split_edges(split: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
+def in_recent_window(n: int) -> Column:
+    return (F.col("period") == BASELINE) & (F.col("row_pos") >= F.col("baseline_rows") - n)
+
+
 def recent_window(split: DataFrame, n: int = 5000) -> DataFrame:
     """The latest ``n`` baseline rows of each series, the window a forecast trains on."""
-    return split.where(
-        (F.col("period") == BASELINE) & (F.col("row_pos") >= F.col("baseline_rows") - n)
+    return split.where(in_recent_window(n))
+
+
+def expanding_folds(ordered: DataFrame, folds: int) -> DataFrame:
+    """Splits at ``folds`` growing cuts: fold ``k`` trains on the first ``k`` parts of ``folds + 1``, tests on the next.
+
+    ``ordered`` is the output of ``row_index``. Each row appears once in every fold it belongs to, with ``fold`` and
+    the columns ``baseline_rows``, ``period`` and ``period_pos`` of ``time_split``.
+    """
+    parts = F.lit(folds + 1)
+    rows = ordered.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))
+
+    def cut(fold: Column) -> Column:
+        return F.floor(fold * F.col("series_rows") / parts)
+
+    rows = rows.withColumn("baseline_rows", cut(F.col("fold"))).where(F.col("row_pos") < cut(F.col("fold") + 1))
+    trained = F.col("row_pos") < F.col("baseline_rows")
+    return rows.withColumn("period", F.when(trained, F.lit(BASELINE)).otherwise(F.lit(CURRENT))).withColumn(
+        "period_pos", F.when(trained, F.col("row_pos")).otherwise(F.col("row_pos") - F.col("baseline_rows"))
     )
 
 

@@ -3,15 +3,18 @@ and fitting our own forecast per series."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import forecast as fc
 from tidemark.operators import performance as pf
 from tidemark.operators import timeline as tl
+from tidemark.operators.ordering import exact_quantiles
 from tidemark.plans.common import ALIGNED_FORECASTS_SQL, split_observations
 from tidemark.session import ensure_checkpoint_dir
-from tidemark.sources.tables import latest_actuals, table
+from tidemark.sources.tables import latest_actuals, observations, table
 
 FORECAST_COLUMNS = ("fc_id", "series_id", "model_version", "ds", "horizon_days", "yhat", "yhat_lower", "yhat_upper")
 
@@ -224,17 +227,59 @@ SELECT series_id, model_version, n, mae, (dense_rank() OVER (PARTITION BY series
 # ---------------------------------------------------------------------------------------
 # Our own forecast
 
+TRAINING_ROWS = 5000
+FOLDS = 4
+
+
+def _filled(spark: SparkSession, root: str) -> DataFrame:
+    return tl.fill_gaps(split_observations(spark, root), ["y", "price", "promotion"])
+
+
 def forecast_inputs(spark: SparkSession, root: str) -> DataFrame:
-    """Split observations with filled model inputs and trend terms."""
-    split = split_observations(spark, root, ["ds", "y", "price", "promotion"])
-    filled = tl.fill_gaps(split, ["y", "price", "promotion"])
-    return fc.trend_terms(filled)
+    """Split observations with filled model inputs and trend terms over the training window."""
+    return fc.trend_terms(_filled(spark, root), trained=tl.in_recent_window(TRAINING_ROWS))
 
 
-def fitted_model(inputs: DataFrame) -> DataFrame:
+def fitted_model(inputs: DataFrame, keys: Sequence[str] = ("series_id",)) -> DataFrame:
     """Coefficients per series fitted on the latest 5,000 filled baseline rows."""
-    train = tl.recent_window(inputs, 5000)
-    return fc.fit_forecast(train, target="y_filled", price="price_filled", promotion="promotion_filled")
+    train = tl.recent_window(inputs, TRAINING_ROWS)
+    return fc.fit_forecast(train, keys, target="y_filled", price="price_filled", promotion="promotion_filled")
+
+
+def full_history_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """One additive forecast per series, fitted on its whole baseline however long, for both periods."""
+    inputs = fc.trend_terms(_filled(spark, root))
+    filled = {"price": "price_filled", "promotion": "promotion_filled"}
+    model = fc.fit_long_forecast(inputs.where(F.col("period") == tl.BASELINE), target="y_filled", **filled)
+    return fc.predict(inputs, model, **filled).select("obs_id", "series_id", "period", "yhat")
+
+
+def backtest_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Error of the forecast refitted at four earlier cuts, on the stretch after each, against a constant forecast."""
+    rows = tl.row_index(observations(spark, root).select("obs_id", "series_id", "ds", "y", "price", "promotion"))
+    keys = ["series_id", "fold"]
+    folds = tl.expanding_folds(rows, FOLDS).checkpoint()
+    inputs = fc.trend_terms(
+        tl.fill_gaps(folds, ["y", "price", "promotion"], keys), keys, trained=tl.in_recent_window(TRAINING_ROWS)
+    )
+    model = fitted_model(inputs, keys)
+    scored = fc.predict(inputs, model, keys, price="price_filled", promotion="promotion_filled")
+    medians = exact_quantiles(folds.where(F.col("period") == tl.BASELINE), keys, "y", {"middle": 0.5}).drop("k")
+    test = F.col("period") == tl.CURRENT
+    dated = F.col("ds").isNotNull() & F.col("y").isNotNull()
+    errors = scored.join(medians, keys, "left").groupBy(*keys).agg(
+        F.count_if(~test).alias("train_rows"), F.count_if(test).alias("test_rows"), F.count_if(test & dated).alias("scored"),
+        F.count_if(~test & dated).alias("usable"),
+        F.avg(F.when(test & dated, F.abs(F.col("y") - F.col("yhat")))).alias("mae"),
+        F.avg(F.when(test & dated, F.abs(F.col("y") - F.col("middle")))).alias("constant_mae"),
+    )
+    # Very short series have folds without any row.
+    grid = rows.select("series_id").distinct().withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(FOLDS))))
+    full = grid.join(errors, keys, "left").fillna(0, ["train_rows", "test_rows", "scored", "usable"])
+    return full.select(
+        *keys, "train_rows", "test_rows", "scored",
+        *[F.when(F.col("usable") > 0, F.col(name)).alias(name) for name in ("mae", "constant_mae")],
+    )
 
 
 def fit_forecast(spark: SparkSession, root: str) -> DataFrame:

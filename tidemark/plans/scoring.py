@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import normalized_text, strip_text
 
 from tidemark.operators import drift as dr
-from tidemark.operators import outliers as ol
 from tidemark.operators import rules as rl
 from tidemark.operators import scoring as sc
 from tidemark.operators.timeline import current_rows
@@ -22,25 +21,7 @@ def _split_global(spark: SparkSession, root: str) -> DataFrame:
 
 def expected_from_split(split: DataFrame) -> DataFrame:
     """The current period's true defects by rule, items as global positions."""
-    cur = current_rows(split)
-    item = F.col("global_pos").cast("string")
-    simple = cur.select(
-        "series_id", item.alias("item"),
-        F.explode(F.array_compact(F.array(
-            F.when(F.col("y").isNull(), F.lit("missing_y")),
-            F.when(F.col("price").isNull(), F.lit("missing_price")),
-            F.when(rl.rule_between("price"), F.lit("price_range")),
-        ))).alias("problem_type"),
-    )
-    dup = rl.repeated_keys(cur.select("series_id", "ds", "global_pos"), ["series_id"], "ds").select(
-        "series_id", item.alias("item"), F.lit("duplicate_ds").alias("problem_type")
-    )
-    fences = ol.iqr_fences(cur, ("y", "price"), tie="global_pos")
-    outl = ol.iqr_outlier_rows(cur, fences, ("y", "price"), tie="global_pos").select(
-        "series_id", F.col("global_pos").cast("string").alias("item"),
-        F.concat(F.lit("outlier_"), F.col("column_name")).alias("problem_type"),
-    )
-    return simple.unionByName(dup).unionByName(outl).select("problem_type", "item", "series_id")
+    return sc.rule_defects(split).unionByName(sc.outlier_defects(split))
 
 
 def expected_defects(spark: SparkSession, root: str) -> DataFrame:
@@ -203,11 +184,16 @@ FROM m
 """
 
 
-def drift_detection_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Each run's drift findings against the features KS testing flags over the whole table."""
+def _drifted_features(spark: SparkSession, root: str) -> DataFrame:
+    """The features that KS testing flags over the whole table, as expected items."""
     split = split_observations(spark, root, ["ds", "y", "price", "promotion"])
     verdicts = dr.ks_drift(dr.ks_statistic(split, keys=[]), keys=[])
-    expected = verdicts.where(F.col("drifted")).select(F.col("feature").alias("item"), F.lit("drift").alias("problem_type"))
+    return verdicts.where(F.col("drifted")).select(F.lit("drift").alias("problem_type"), F.col("feature").alias("item"))
+
+
+def drift_detection_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's drift findings against the features KS testing flags over the whole table."""
+    expected = _drifted_features(spark, root)
     findings = table(spark, root, "run_findings").where(F.col("problem_type") == "drift")
     found = findings.select("run_key", "problem_type", normalized_text("item").alias("item")).where(
         F.col("item").isin(*sc.FEATURES)
@@ -221,12 +207,55 @@ def drift_detection_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scorecard(spark: SparkSession, root: str) -> DataFrame:
-    """One row per dataset and defect type, six formatted measures per detector."""
-    from tidemark.operators.history import latest_runs
-
-    matches, split = _matches(spark, root)
+    """One row per dataset and defect type, six formatted measures per detector of its latest run."""
+    split = _split_global(spark, root)
+    expected = expected_from_split(split).select("problem_type", "item").unionByName(_drifted_features(spark, root))
+    runs = sc.latest_per_profile(table(spark, root, "check_runs"))
+    found = sc.detected_defects(table(spark, root, "run_findings"), runs).where(
+        (F.col("problem_type") != "drift") | F.col("item").isin(*sc.FEATURES)
+    ).select("run_key", "problem_type", "item").distinct()
     n_current = current_rows(split).agg(F.count(F.lit(1))).scalar()
-    rates = sc.precision_recall(matches, n_current)
-    scores = matches.join(rates, ["run_key", "problem_type"])
-    runs = latest_runs(table(spark, root, "check_runs"))
-    return sc.scorecard(scores, runs)
+    return sc.scorecard(sc.match_detections(expected, found, runs, sc.ALL_TYPES), runs, n_current)
+
+
+def finding_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which findings of each run are new, remain or are gone since the run before it."""
+    return sc.finding_changes(table(spark, root, "check_runs"), detected_defects(spark, root))
+
+
+FINDING_CHANGES_SQL = "WITH " + _DETECTED_CTE + """,
+seq AS (
+  SELECT run_key, lag(run_key) OVER (PARTITION BY lower(trim(dataset)), profile ORDER BY started_at, run_key) AS prev
+  FROM check_runs WHERE issues <> -1
+),
+d AS (SELECT DISTINCT run_key, problem_type, item FROM detected),
+now AS (SELECT s.run_key, s.prev, d.problem_type, d.item FROM seq s JOIN d USING (run_key) WHERE s.prev IS NOT NULL),
+old AS (SELECT s.run_key, s.prev, d.problem_type, d.item FROM seq s JOIN d ON d.run_key = s.prev)
+SELECT coalesce(now.run_key, old.run_key) AS run_key, coalesce(now.prev, old.prev) AS previous_run_key,
+       coalesce(now.problem_type, old.problem_type) AS problem_type,
+       count(*) FILTER (old.item IS NULL) AS appeared, count(*) FILTER (now.item IS NOT NULL AND old.item IS NOT NULL) AS kept,
+       count(*) FILTER (now.item IS NULL) AS resolved
+FROM now FULL JOIN old ON now.run_key = old.run_key AND now.problem_type = old.problem_type AND now.item = old.item
+GROUP BY 1, 2, 3
+"""
+
+
+def detector_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How far each pair of profiles flags the same items in the same runs, per defect type."""
+    return sc.detector_agreement(table(spark, root, "check_runs"), detected_defects(spark, root))
+
+
+DETECTOR_AGREEMENT_SQL = "WITH " + _DETECTED_CTE + """,
+r AS (SELECT run_key, profile, coalesce('v' || dataset, 'null') || ' ' || run_id AS run FROM check_runs WHERE issues <> -1),
+pr AS (SELECT DISTINCT run, profile FROM r),
+p AS (SELECT a.run, a.profile AS profile_a, b.profile AS profile_b FROM pr a JOIN pr b ON a.run = b.run AND a.profile < b.profile),
+n AS (SELECT profile_a, profile_b, count(*) AS runs FROM p GROUP BY ALL),
+i AS (SELECT DISTINCT r.run, r.profile, d.problem_type, d.item FROM detected d JOIN r USING (run_key)),
+x AS (
+  SELECT p.profile_a, p.profile_b, i.run, i.problem_type, i.item, bool_or(i.profile = p.profile_a) AS a, bool_or(i.profile = p.profile_b) AS b
+  FROM p JOIN i ON i.run = p.run AND i.profile IN (p.profile_a, p.profile_b) GROUP BY ALL
+)
+SELECT x.profile_a, x.profile_b, x.problem_type, n.runs, count_if(a) AS found_a, count_if(b) AS found_b, count_if(a AND b) AS "both",
+       count_if(a AND b) / count(*) AS agreement
+FROM x JOIN n USING (profile_a, profile_b) GROUP BY ALL
+"""

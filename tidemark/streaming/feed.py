@@ -104,18 +104,18 @@ def rollup_deltas(batch: DataFrame) -> DataFrame:
 
 
 def stream_quality_counts(
-    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int = 1, delay: str = "7 days"
+    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int = 1
 ) -> None:
     """Streaming rule checks: per series and arrival day, rows and rule violations."""
-    stream = deduplicated(feed_stream(spark, source, files_per_batch), delay)
+    stream = deduplicated(feed_stream(spark, source, files_per_batch))
     run_until_caught_up(stream, _delta_sink(target, quality_deltas), checkpoint)
 
 
 def stream_daily_rollup(
-    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int = 1, delay: str = "7 days"
+    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int = 1
 ) -> None:
     """Daily demand per series by event day; a late row updates its day's totals."""
-    stream = deduplicated(feed_stream(spark, source, files_per_batch), delay)
+    stream = deduplicated(feed_stream(spark, source, files_per_batch))
     run_until_caught_up(stream, _delta_sink(target, rollup_deltas), checkpoint)
 
 
