@@ -29,6 +29,8 @@ MIN_COUNT = 10
 ABSORBED_PERCENT = 50
 BEST = 2000
 LONGEST = 3
+# Larger slices than elsewhere, as runs are counted within them before they are shuffled.
+SLICE_BYTES = 1 << 20
 # Share of the texts that shows which pairs start very many runs.
 SAMPLE_SHARE = 0.01
 
@@ -66,7 +68,7 @@ def _edges(crowded: np.ndarray):
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (piece for part in slices(batches, "text", lower=True) for piece in part.pieces(_BREAK)):
+        for part in (piece for part in slices(batches, "text", lower=True, limit=SLICE_BYTES) for piece in part.pieces(_BREAK)):
             text, starts, ends, words, rows = _runs(part)
             if not len(starts):
                 continue
@@ -75,21 +77,23 @@ def _edges(crowded: np.ndarray):
             sums = Slice(None, text, np.zeros(0)).hash_sums()
             keys = mix(span_hashes(sums, starts, ends) + codes)
             _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-            whole = np.flatnonzero(words[first] == LONGEST)
-            pair_ends = starts[first[whole] + 2] - 1
-            pairs = span_hashes(sums, starts[first[whole]], pair_ends)
-            alone = np.zeros(len(first), dtype=bool)
-            alone[whole] = np.isin(pairs, crowded)
-            _, example, group = np.unique(mix(pairs + codes[first[whole]])[alone[whole]], return_index=True, return_inverse=True)
-            example = np.flatnonzero(alone[whole])[example]
-            begin = np.concatenate([starts[first], starts[first[whole[example]]]])
+            third = starts[np.minimum(first + 2, len(starts) - 1)]
+            pair_ends = np.where(words[first] == LONGEST, third - 1, ends[first])
+            pairs = span_hashes(sums, starts[first], pair_ends)
+            # Runs that begin alike stand together, which packs the shuffle tighter.
+            order = np.argsort(pairs)
+            first, counts, pairs, pair_ends = first[order], counts[order], pairs[order], pair_ends[order]
+            alone = (words[first] == LONGEST) & np.isin(pairs, crowded)
+            _, example, group = np.unique(mix(pairs + codes[first])[alone], return_index=True, return_inverse=True)
+            example = np.flatnonzero(alone)[example]
+            begin = np.concatenate([starts[first], starts[first[example]]])
             sizes = np.concatenate([ends[first], pair_ends[example]]) - begin
             offsets = np.concatenate([[0], np.cumsum(sizes)])
             chosen = text[np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], sizes)]
             n_pairs = len(example)
             yield pa.RecordBatch.from_arrays(
                 [
-                    langs.dictionary.take(langs.indices.take(pa.array(np.concatenate([rows[first], rows[first[whole[example]]]])))),
+                    langs.dictionary.take(langs.indices.take(pa.array(np.concatenate([rows[first], rows[first[example]]])))),
                     pa.array(np.concatenate([words[first], np.full(n_pairs, 2)]).astype(np.int32)),
                     pa.StringArray.from_buffers(len(begin), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(chosen)),
                     pa.array(np.concatenate([alone, np.zeros(n_pairs, dtype=bool)])),
