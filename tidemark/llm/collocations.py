@@ -155,39 +155,36 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
 
 
 def fixed_expressions(edges: DataFrame) -> DataFrame:
-    """``lang, phrase, expression``: the stretch without a fork that each edge of the graph lies on.
+    """``lang, phrase, expression`` of edges on a stretch of several edges without a fork.
 
     Every edge looks twice as far ahead in each round, so the rounds grow with the logarithm of the longest stretch.
-    Edges of a closed ring have no first one; they stay as they are.
+    Edges of a closed ring have no last one and are left out.
     """
     leaving = edges.groupBy("lang", _first_words(LONGEST - 1).alias("node")).agg(
         F.count(F.lit(1)).alias("leaving"), F.min("phrase").alias("next")
     )
-    entering = edges.groupBy("lang", _last_words(LONGEST - 1).alias("node")).agg(F.count(F.lit(1)).alias("entering"))
-    plain = leaving.join(entering, ["lang", "node"]).where("leaving = 1 and entering = 1").select("lang", "node", "next")
+    entering = edges.groupBy("lang", _last_words(LONGEST - 1).alias("node")).agg(
+        F.count(F.lit(1)).alias("entering"), F.min("phrase").alias("phrase")
+    )
     walk = (
-        edges.select("lang", "phrase", _last_words(LONGEST - 1).alias("node")).join(plain, ["lang", "node"], "left")
-        .select("lang", "phrase", F.coalesce("next", "phrase").alias("end"), F.col("next").isNotNull().cast("long").alias("steps"))
-        .checkpoint()
+        leaving.join(entering, ["lang", "node"]).where("leaving = 1 and entering = 1")
+        .select("lang", "phrase", F.col("next").alias("end"), F.lit(1).cast("long").alias("steps")).checkpoint()
     )
     before, arrived = -1, 0
     while arrived > before:
         ahead = walk.select("lang", F.col("phrase").alias("end"), F.col("end").alias("further"), F.col("steps").alias("more"))
         walk = (
-            walk.join(ahead, ["lang", "end"])
-            .select("lang", "phrase", F.col("further").alias("end"), (F.col("steps") + F.col("more")).alias("steps"),
-                    (F.col("more") == 0).alias("arrived"))
+            walk.join(ahead, ["lang", "end"], "left")
+            .select("lang", "phrase", F.coalesce("further", "end").alias("end"),
+                    (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"), F.col("more").isNull().alias("arrived"))
             .checkpoint()
         )
         before, arrived = arrived, walk.where("arrived").count()
-    members = walk.where("arrived").groupBy("lang", "end").agg(
+    runs = walk.where("arrived").groupBy("lang", "end").agg(
         F.array_sort(F.collect_list(F.struct((-F.col("steps")).alias("at"), "phrase"))).alias("run")
-    )
-    added = F.transform(F.slice("run", 2, F.size("run")), lambda edge: F.substring_index(edge["phrase"], " ", -1))
-    whole = members.select("lang", "end", F.concat_ws(" ", F.col("run")[0]["phrase"], added).alias("whole"))
-    return walk.join(whole, ["lang", "end"], "left").select(
-        "lang", "phrase", F.when(F.col("arrived"), F.col("whole")).otherwise(F.col("phrase")).alias("expression")
-    )
+    ).select("lang", F.concat(F.transform("run", lambda edge: edge["phrase"]), F.array("end")).alias("run"))
+    added = F.transform(F.slice("run", 2, F.size("run")), lambda phrase: F.substring_index(phrase, " ", -1))
+    return runs.select("lang", F.explode("run").alias("phrase"), F.concat_ws(" ", F.col("run")[0], added).alias("expression"))
 
 
 def _scored(phrases: DataFrame, frequent: DataFrame) -> DataFrame:
