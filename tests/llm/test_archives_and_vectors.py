@@ -18,6 +18,16 @@ def test_training_slots_are_a_permutation(count):
     assert sorted(slots.tolist()) == list(range(count))
 
 
+def test_long_white_space_is_packed(spark):
+    texts = ["a" + " " * 120_000 + "b", "a" + " " * 1_000_000 + "b", " \n" * 60_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    packed = b"".join(bytes(r.tokens)[: 2 * r.n_tokens] for r in token_shards.pack_sequences(docs).collect())
+    pairs = byte_pairs(vocabulary_path())
+    ids = np.frombuffer(packed, dtype="<u2").astype("<u4")
+    ends = np.flatnonzero(ids == ids[-1])
+    assert [pairs.decode(part[part != ids[-1]].tobytes()) for part in np.split(ids, ends[:-1] + 1)] == texts
+
+
 def test_shards_hold_every_token_and_resume_anywhere(spark, tmp_path):
     texts = [None, "", "short", "a longer text " * 60, "\n\n\n" * 9]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)

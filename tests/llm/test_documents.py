@@ -265,3 +265,26 @@ def test_mixed_and_shortened_tables_keep_their_columns(docs):
     assert mixture.mixed_texts(docs).columns == docs.columns
     assert repeated_passages.remove_repeated(docs).columns == docs.columns
     assert repeated_passages.remove_repeated(docs).count() == docs.count()
+
+
+def test_the_pipeline_takes_odd_tables_from_start_to_end(spark, tmp_path):
+    body = [" ".join(f"w{i * j % 997}" for j in range(1, 200)) for i in range(1, 9)]
+    texts = [None, "", *body, body[0], body[1] + " end", "Home\n" + body[2] + " more"]
+    rows = [(i, text, None if i % 3 else "s", len(text or ""), -1, -2, -3) for i, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int, times long, of_doc long, host long")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    kept = {r.doc_id for r in encoded.collect()}
+    assert kept == set(range(2, 10))
+    docs = table
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == table.columns
+
+
+def test_a_very_long_text_is_read_in_pieces(spark):
+    words = [f"w{i}" for i in range(1_500_000)]
+    table = spark.createDataFrame([(1, " ".join(words)), (2, " ".join([*words[:-9], "other"]))], "doc_id long, text string").repartition(2)
+    found = near_duplicates.link_near_duplicates(table).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(1, 1), (2, 1)}
+    assert found[0].n_shingles > 1_499_000

@@ -144,8 +144,8 @@ class BytePairs:
     def _pieces_of(self, text: str) -> bytes:
         return b"".join(map(self._known_or_merged, self._pieces.findall(text)))
 
-    def _plain(self, text: str) -> bytes:
-        """Ids of a text without special tokens.
+    def encode_plain(self, text: str) -> bytes:
+        """Packed ids of a text in which special tokens count as ordinary text.
 
         A space after anything but white space always starts a piece, so texts without longer runs
         are cut there first, and most words are found whole.
@@ -162,12 +162,12 @@ class BytePairs:
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         if not self.special:
-            return self._plain(text)
+            return self.encode_plain(text)
         out, at = [], 0
         for found in self._specials.finditer(text):
-            out += [self._plain(text[at : found.start()]), self.special[found[0]].to_bytes(4, "little")]
+            out += [self.encode_plain(text[at : found.start()]), self.special[found[0]].to_bytes(4, "little")]
             at = found.end()
-        return b"".join([*out, self._plain(text[at:])])
+        return b"".join([*out, self.encode_plain(text[at:])])
 
     def decode(self, ids: bytes) -> str:
         """The text of packed ids; bytes that aren't UTF-8 become replacement characters."""

@@ -102,11 +102,9 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     times = mix_sources(docs, **options).groupBy(F.col("doc_id").alias("of_doc")).agg(
         F.max(F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1)).cast("int").alias("times")
     )
-    return (
-        docs.join(times, F.col("doc_id").eqNullSafe(F.col("of_doc")))
-        .select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(0), F.col("times"))).alias("_copy"))
-        .drop("_copy")
-    )
+    # One column holds the whole row, so no name can clash.
+    rows = docs.select(F.struct("*").alias("doc")).join(times, F.col("doc.doc_id").eqNullSafe(F.col("of_doc")))
+    return rows.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("doc.*")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

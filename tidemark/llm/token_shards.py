@@ -16,6 +16,7 @@ filled up with that id; ``n_tokens`` counts the ids before the filling. An empty
 from __future__ import annotations
 
 import os
+import re
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import cache
@@ -28,7 +29,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.bpe import WORD_PATTERN
+from tidemark.llm.bpe import WORD_PATTERN, byte_pairs, vocabulary_path
 from tidemark.llm.text_arrays import mix
 from tidemark.session import ensure_checkpoint_dir
 
@@ -36,6 +37,9 @@ SEQUENCE_TOKENS = 1024
 SEQUENCES_PER_SHARD = 1 << 14
 KEY = 20_240
 RANKS = "byte_bpe_50k.tiktoken"
+# The library's pattern matcher gives up on longer runs of white space.
+_LONGEST_RUN = 100_000
+_LONG_RUN = re.compile(rf"\s{{{_LONGEST_RUN}}}")
 _ROUNDS = 4
 
 
@@ -69,6 +73,15 @@ def pack_sequences(docs: DataFrame, length: int = SEQUENCE_TOKENS, tokenizer_dir
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(path)
+
+        def encoded(text: str) -> bytes:
+            if len(text) > _LONGEST_RUN and _LONG_RUN.search(text):
+                # The same vocabulary, merged pair by pair.
+                ids = np.frombuffer(byte_pairs(vocabulary_path(tokenizer_dir)).encode_plain(text), dtype="<u4")
+            else:
+                ids = np.array(encoding.encode_ordinary(text))
+            return ids.astype("<u2").tobytes()
+
         end = np.array([encoding.n_vocab], dtype="<u2").tobytes()
         stride = 2 * length
         rest, rest_doc = b"", None
@@ -84,7 +97,7 @@ def pack_sequences(docs: DataFrame, length: int = SEQUENCE_TOKENS, tokenizer_dir
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 if not rest:
                     rest_doc = doc
-                rest += np.array(encoding.encode_ordinary(text or ""), dtype="<u2").tobytes() + end
+                rest += encoded(text or "") + end
                 whole = len(rest) // stride
                 for i in range(whole):
                     docs_of.append(doc if i else rest_doc)
