@@ -19,6 +19,7 @@ from tidemark.operators import scoring as sc
 from tidemark.plans import forecasts, monitoring
 from tidemark.plans.common import split_observations
 from tidemark.plans.scoring import expected_defects
+from tidemark.streaming import feed
 
 
 @pytest.fixture(scope="module")
@@ -156,3 +157,24 @@ def test_upserts_go_on_after_a_delivery_without_dates(spark, tmp_path):
         delivery = spark.createDataFrame([row], "obs_id long, series_id long, ds timestamp_ntz, y double, price double, promotion int, loaded_at timestamp")
         fd.upsert(spark, str(tmp_path / "state"), delivery)
     assert [r.obs_id for r in fd.read_current(spark, str(tmp_path / "state")).collect()] == [3]
+
+
+def test_streamed_accuracy_takes_back_corrected_values(spark, tmp_path):
+    day, loaded = dt.datetime(2024, 5, 1), dt.datetime(2024, 5, 2)
+    schema = "obs_id long, series_id long, ds timestamp_ntz, y double, price double, promotion int, source string, loaded_at timestamp, comment string"
+
+    def row(obs_id, ds, y, hours):
+        return obs_id, 1, ds, y, 90.0, 0, "pos", loaded + dt.timedelta(hours=hours), None
+
+    other = day + dt.timedelta(days=1)
+    deliveries = [
+        [row(2, day, 14.0, 5)], [row(1, day, 99.0, 0)], [row(2, day, 14.0, 5), row(3, other, 7.0, 6)],
+        [row(4, other, float("nan"), 9), row(5, None, 3.0, 9)], [row(6, day, 8.0, 10)],
+    ]
+    forecasts = spark.createDataFrame([(1, "a", day, 10.0), (1, "b", day, None), (1, "a", other, 5.0)], "series_id long, model_version string, ds timestamp_ntz, yhat double")
+    found = []
+    for delivery in deliveries:
+        spark.createDataFrame(delivery, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+        feed.stream_forecast_accuracy(spark, str(tmp_path / "feed"), forecasts, str(tmp_path / "out"), str(tmp_path / "progress"))
+        found.append(sorted((r.day.day, r.n, r.mae, r.bias) for r in feed.read_forecast_accuracy(spark, str(tmp_path / "out")).collect()))
+    assert found == [[(1, 1, 4.0, 4.0)]] * 2 + [[(1, 1, 4.0, 4.0), (2, 1, 2.0, 2.0)], [(1, 1, 4.0, 4.0)], [(1, 1, 2.0, -2.0)]]
