@@ -16,9 +16,11 @@ from tidemark.operators import forecast as fc
 from tidemark.operators import history as hs
 from tidemark.operators import monitoring as mn
 from tidemark.operators import scoring as sc
+from tidemark.operators.naive import naive_forecasts
 from tidemark.plans import forecasts, monitoring
 from tidemark.plans.common import split_observations
 from tidemark.plans.scoring import expected_defects
+from tidemark.sources import versions
 from tidemark.streaming import feed
 
 
@@ -159,6 +161,55 @@ def test_upserts_go_on_after_a_delivery_without_dates(spark, tmp_path):
     assert [r.obs_id for r in fd.read_current(spark, str(tmp_path / "state")).collect()] == [3]
 
 
+def test_an_upsert_that_dies_changes_nothing(spark, tmp_path, monkeypatch):
+    state, loaded = str(tmp_path / "state"), dt.datetime(2024, 5, 2)
+    schema = "obs_id long, series_id long, ds timestamp_ntz, y double, price double, promotion int, loaded_at timestamp"
+    first, second = (
+        spark.createDataFrame([(n + m, 1, dt.datetime(2024, m, 1), float(n), 90.0, 0, loaded) for m in months], schema)
+        for n, months in ((0, (3, 4, 5)), (10, (4, 5, 6)))
+    )
+
+    def ids():
+        return sorted(r.obs_id for r in fd.read_current(spark, state).collect())
+
+    assert ids() == []
+    fd.upsert(spark, state, first)
+    with monkeypatch.context() as patch:
+        patch.setattr(versions, "_publish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            fd.upsert(spark, state, second)
+    assert ids() == [3, 4, 5]
+    fd.upsert(spark, state, second)
+    fd.upsert(spark, state, second.limit(0))
+    assert ids() == [3, 14, 15, 16]
+
+
+def test_naive_forecasts_match_a_scan_of_all_rows(spark):
+    draw = np.random.default_rng(5)
+    start = dt.datetime(2024, 1, 1)
+    obs = [
+        (n, int(draw.integers(2)), start + dt.timedelta(days=int(draw.integers(120)), hours=int(draw.integers(3))),
+         None if draw.random() < 0.1 else float(n), start + dt.timedelta(days=int(draw.integers(20, 160))))
+        for n in range(600)
+    ]
+    requests = {
+        (int(draw.integers(3)), start + dt.timedelta(days=int(draw.integers(-10, 200))), start + dt.timedelta(days=20 * int(draw.integers(1, 8))))
+        for _ in range(300)
+    }
+    found = naive_forecasts(
+        spark.createDataFrame(sorted(requests), "series_id long, ds timestamp_ntz, made_at timestamp"),
+        spark.createDataFrame(obs, "obs_id long, series_id long, ds timestamp_ntz, y double, loaded_at timestamp"),
+    )
+    expected = {}
+    for series, day, made in requests:
+        known = [(ds, at, n, y) for n, s, ds, y, at in obs
+                 if s == series and y is not None and at <= made and ds < day and ds.weekday() == day.weekday()]
+        if known:
+            expected[series, day, made] = max(known)[3]
+    assert len(expected) > 50
+    assert {(r.series_id, r.ds, r.made_at): r.naive for r in found.collect()} == expected
+
+
 def test_streamed_accuracy_takes_back_corrected_values(spark, tmp_path):
     day, loaded = dt.datetime(2024, 5, 1), dt.datetime(2024, 5, 2)
     schema = "obs_id long, series_id long, ds timestamp_ntz, y double, price double, promotion int, source string, loaded_at timestamp, comment string"

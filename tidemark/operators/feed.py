@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tidemark.functions.columns import nan_to_null
 from tidemark.operators.rules import rule_at_least, rule_between, rule_in_set
-from tidemark.sources.files import write_partitioned
+from tidemark.sources.versions import read_parts, replace_parts
 
 STATE_COLUMNS = ("series_id", "ds", "obs_id", "y", "price", "promotion", "loaded_at")
 
-# Declared, as a table whose first delivery had no dated row holds no file to infer it from.
 STATE_SCHEMA = (
-    "series_id bigint, ds timestamp_ntz, obs_id bigint, y double, price double, promotion int, loaded_at timestamp, ds_month string"
+    "series_id bigint, ds timestamp_ntz, obs_id bigint, y double, price double, promotion int, loaded_at timestamp"
 )
 
 EXPORT_SCHEMA = T.StructType(
@@ -72,32 +70,21 @@ def _state_rows(feed: DataFrame) -> DataFrame:
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(STATE_SCHEMA).parquet(target).select(*STATE_COLUMNS)
+    return read_parts(spark, target, STATE_SCHEMA, by="ds_month")
 
 
 def upsert(spark: SparkSession, target: str, feed: DataFrame) -> None:
     """Merge ``feed`` into the current-state table at ``target`` (created when absent).
 
-    Only the months that ``feed`` touches are read, merged and rewritten; the merged months
-    are checkpointed before the rewrite so the job never reads files it is replacing. The
-    merge keeps the latest row per key, so replaying a delivery, or delivering rows in any
-    order, gives the same table.
+    Only the months that ``feed`` touches are read, merged and written anew, and all of them change
+    in one step. The merge keeps the latest row per key, so replaying a delivery, or delivering rows
+    in any order, gives the same table.
     """
     updates = _state_rows(feed)
-    try:
-        current = spark.read.schema(STATE_SCHEMA).parquet(target)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        current = None
-    if current is not None:
-        # A few month names, which as values prune the table's partitions.
-        months = [row["ds_month"] for row in updates.select("ds_month").distinct().collect()]
-        touched = current.where(F.col("ds_month").isin(months)).select(*STATE_COLUMNS, "ds_month")
-        updates = updates.unionByName(touched)
-    merged = latest_per_key(updates).withColumn("ds_month", F.date_format("ds", "yyyy-MM"))
-    merged = merged.checkpoint(eager=True)
-    write_partitioned(merged, target, ["ds_month"])
+    months = {row["ds_month"] for row in updates.select("ds_month").distinct().collect()}
+    touched = read_parts(spark, target, STATE_SCHEMA, months, by="ds_month")
+    merged = latest_per_key(updates.drop("ds_month").unionByName(touched))
+    replace_parts(merged.withColumn("ds_month", F.date_format("ds", "yyyy-MM")), target, "ds_month")
 
 
 def export_rows(obs: DataFrame) -> DataFrame:

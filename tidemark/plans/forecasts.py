@@ -8,9 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import nan_to_null
 from tidemark.operators import forecast as fc
 from tidemark.operators import performance as pf
 from tidemark.operators import timeline as tl
+from tidemark.operators.naive import naive_forecasts
 from tidemark.operators.ordering import exact_quantiles
 from tidemark.plans.common import ALIGNED_FORECASTS_SQL, split_observations
 from tidemark.session import ensure_checkpoint_dir
@@ -94,6 +96,36 @@ FROM j
 """
 
 
+def forecast_skill(spark: SparkSession, root: str) -> DataFrame:
+    """Per series and model version, stored forecasts against the latest same-weekday demand known when they were made."""
+    keys = ["series_id", "ds", "made_at"]
+    forecasts = table(spark, root, "forecast_points").select(*keys, "model_version", "yhat")
+    rows = pf.align_forecast(forecasts, actuals(spark, root))
+    obs = table(spark, root, "observations").select("obs_id", "series_id", "ds", "loaded_at", nan_to_null("y").alias("y"))
+    compared = rows.join(naive_forecasts(rows.select(*keys).distinct(), obs), keys)
+    return compared.groupBy("series_id", "model_version").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs("error")).alias("mae"),
+        F.avg(F.abs(F.col("y") - F.col("naive"))).alias("naive_mae"),
+    ).withColumn("skill", 1 - F.try_divide("mae", "naive_mae"))
+
+
+FORECAST_SKILL_SQL = ALIGNED_FORECASTS_SQL + """,
+naive AS (
+  SELECT f.fc_id, arg_max(o.y, (o.ds, o.loaded_at, o.obs_id)) AS naive
+  FROM forecast_points f JOIN observations o
+    ON o.series_id = f.series_id AND o.loaded_at <= f.made_at AND o.ds < f.ds AND dayofweek(o.ds) = dayofweek(f.ds)
+  WHERE o.y IS NOT NULL AND NOT isnan(o.y)
+  GROUP BY f.fc_id
+),
+m AS (
+  SELECT series_id, model_version, count(*)::BIGINT AS n, avg(abs(error)) AS mae, avg(abs(y - naive)) AS naive_mae
+  FROM aligned JOIN naive USING (fc_id) GROUP BY ALL
+)
+SELECT *, CASE WHEN naive_mae > 0 THEN 1 - mae / naive_mae END AS skill FROM m
+"""
+
+
 def chunk_metrics(spark: SparkSession, root: str) -> DataFrame:
     """MAE and RMSE per chunk of aligned forecasts, baseline and current."""
     return pf.chunk_metrics(aligned(spark, root))
