@@ -57,6 +57,40 @@ def test_captures_are_judged_by_entries_of_their_time(spark):
     found = sorted((r.page_id or 0, r.lists) for r in url_lists.judge_captures(captures, entries).collect())
     assert found == [(0, "spam"), (1, ""), (2, "spam"), (2, "spam"), (3, ""), (4, "ads"), (5, ""), (6, ""), (7, "")]
     assert not any(r.blocked for r in url_lists.judge_captures(captures, entries.limit(0)).collect())
+    assert url_lists.judge_captures(captures.limit(0), entries).collect() == []
+
+
+def test_captures_match_a_plain_look_at_every_entry(spark):
+    day = lambda n: datetime(2024, 1, n)
+    draw = np.random.default_rng(3)
+    names = ["bad.org", "Bad.org.", "m.bad.org", "bad.org/ads/banner", "bad.org/ads/", "x.net/a/b/c", "x.net/a"]
+    entries = sorted({(f"list{draw.integers(2)}", str(draw.choice(names)), day(int(draw.integers(1, 28)))) for _ in range(25)})
+    entries = [(*entry, bool(draw.integers(2))) for entry in entries]
+    hosts, paths = ["bad.org", "M.bad.org.", "notbad.org", "x.net"], ["", "/", "/ads", "/ads/banner/1?q=/a", "/adsense", "/a/b/c/d", "/a/bc"]
+    captures = [(n, f"http://{host}{path}", day(at)) for n, (host, path, at) in enumerate(
+        (host, path, at) for host in hosts for path in paths for at in (1, 9, 17, 28))]
+
+    def listed(url, at):
+        host, _, path = url.lower().removeprefix("http://").partition("?")[0].partition("/")
+        lists, states = set(), {}
+        for name, entry, dated, on in entries:
+            key = name, entry.lower().rstrip("/").rstrip(".")
+            if dated <= at and (dated, on) >= states.get(key, (day(1), False)):
+                states[key] = dated, on
+        for (name, entry), (_, on) in states.items():
+            domain, _, start = entry.partition("/")
+            under = f".{host.rstrip('.')}".endswith(f".{domain}") and f"{path}/".startswith(f"{start}/" if start else "")
+            if on and under:
+                lists.add(name)
+        return ",".join(sorted(lists))
+
+    found = url_lists.judge_captures(
+        spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
+        spark.createDataFrame(entries, "list string, name string, dated timestamp, listed boolean"),
+    )
+    expected = {n: listed(url, at) for n, url, at in captures}
+    assert len(set(expected.values())) > 2
+    assert {r.page_id: r.lists for r in found.collect()} == expected
 
 
 def test_fixity_audit_finds_exactly_the_damage(spark):

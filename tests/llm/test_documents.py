@@ -222,6 +222,46 @@ def test_licence_phrases_and_notices(spark):
     assert (found[5].n_words, found[5].labels, found[5].score) == (0, "", 0.0)
 
 
+def test_notices_match_a_scan_of_every_block(spark):
+    draw = np.random.default_rng(11)
+    texts = []
+    for _ in range(150):
+        words = draw.choice(["house", "rules", "the", "of", "and"], int(draw.integers(40))).tolist()
+        for _ in range(2):
+            notice = licenses.NOTICES[draw.integers(len(licenses.NOTICES))][1].split()
+            words += [word for word in notice if draw.random() > 0.12] + ["the"] * int(draw.integers(5))
+        texts.append(words)
+
+    def labels(words):
+        found = {label for label, text in licenses.PHRASES if f" {text} " in f" {' '.join(words)} "}
+        for label, text in licenses.NOTICES:
+            notice, length = set(text.split()), len(text.split())
+            blocks = (set(words[start : start + 2 * length]) for start in range(0, len(words), length))
+            if any(100 * len(notice & block) >= licenses.CONTAINED * len(notice) for block in blocks):
+                found.add(label)
+        return ",".join(sorted(found))
+
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(table).collect()}
+    assert found == {i: labels(words) for i, words in enumerate(texts)}
+
+
+def test_related_licences_are_told_apart(spark):
+    cases = [
+        ("", "This Source Code Form is subject to the terms of the Common Public License, v. 1.0."),
+        ("", "You should have received a copy of the Eclipse Public License along with this program."),
+        ("", "You may obtain a copy of the License at http://www.osedu.org/licenses/ECL-2.0"),
+        ("gpl", "You must cause the modified files to carry prominent notices stating that you changed the files and the "
+                "date of any change, under the terms of the GNU General Public License."),
+        ("", 'The software is provided "as is", without warranty of any kind, express or implied, including but not limited '
+             "to the warranties of merchantability, fitness for a particular purpose and noninfringement. In no event "
+             "shall the authors or copyright holders be liable for any claim, damages or other liability."),
+    ]
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(table).collect()}
+    assert found == {i: labels for i, (labels, _) in enumerate(cases)}
+
+
 def test_standard_notices_and_licence_texts_are_found(spark):
     cases = [
         ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "

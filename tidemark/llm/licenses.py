@@ -3,10 +3,9 @@
 A text block holds a notice if it contains at least ``CONTAINED`` percent of the template's distinct
 words. Template words are ordered by how rare they are in the corpus. A block that misses few enough
 words must hold one of the template's rarest, so only places of those words are looked at (the
-prefix), only blocks with enough words (their length), and only words early enough in the order for
-the rest to reach the threshold (their position). Blocks are twice as long as the template and
-start every template length, so every passage of its length lies in one whole. A word that tells a licence
-from its kin is required: only its places are looked at.
+prefix) and only blocks with enough words (their length). From the rarest word that a block holds, all others it holds
+come later in the order, so each place is compared with the words from its own on (their position). Blocks are
+twice as long as the template and start every template length, so every passage of its length lies in one whole.
 
 Phrases are templates that must be contained fully and word for word.
 
@@ -30,45 +29,39 @@ PHRASES = (
     ("cc-by-nc", "cc by nc"),
 )
 
-# Notices by which works state their licence, and passages that tell licence texts apart. A word in capitals
-# can't be missing. "gpl" also stands for the Lesser and Affero licences. A Creative Commons notice has a
-# label for each of its terms.
+# Notices by which works state their licence, and passages of licence texts. Each is cut to a part of which related
+# licences lack more words than may be missing; of up to four words none may be. "gpl" also stands for the Lesser and
+# Affero licences. A Creative Commons notice has a label for each of its terms.
 NOTICES = (
     ("all-rights-reserved", "all rights reserved"),
-    ("gpl", "licensed under the GNU general public license version"),
-    ("gpl", "redistribute it and or modify it under the terms of the GNU general public license as published by the "
+    ("gpl", "licensed under the gnu general public license version"),
+    ("gpl", "redistribute it and or modify it under the terms of the gnu general public license as published by the "
             "free software foundation"),
-    ("gpl", "under the terms of the GNU general public license"),
-    ("gpl", "you should have received a copy of the GNU general public license along with this program"),
-    ("gpl", "the licenses for most software are designed to take away your freedom to share and change it by contrast "
-            "the GNU general public license is intended to guarantee your freedom to share and change free software"),
+    ("gpl", "under the terms of the gnu general public license"),
+    ("gpl", "received a copy of the gnu general public license"),
+    ("gpl", "designed to take away your freedom to share and change it by contrast the gnu general public license"),
     ("gpl", "verbatim copies of the program s source code as you receive it in any medium provided that you "
-            "CONSPICUOUSLY and appropriately publish on each copy an appropriate copyright notice"),
+            "conspicuously and appropriately publish on each copy an appropriate copyright notice"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mit", "to deal in the software without restriction including without limitation the rights to use copy modify "
-            "merge publish distribute SUBLICENSE and or sell copies of the software"),
-    ("apache-2", "licensed under the APACHE license version 2 0"),
-    ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license "
-                 "at http www APACHE org licenses license 2 0"),
-    ("apache-2", "each CONTRIBUTOR hereby grants to you a perpetual worldwide non exclusive no charge royalty free "
-                 "irrevocable copyright license to reproduce prepare derivative works of publicly display publicly "
-                 "perform sublicense and distribute the work and such derivative works in source or object form"),
-    ("apache-2", "you must cause any modified files to carry PROMINENT notices stating that you changed the files"),
+            "merge publish distribute sublicense and or sell copies of the software"),
+    ("apache-2", "apache license version 2"),
+    ("apache-2", "www apache org licenses"),
+    ("apache-2", "perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("apache-2", "include a readable copy of the attribution notices contained within such notice file"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("bsd", "REDISTRIBUTIONS of source code must retain the above copyright notice this list of conditions and the "
+    ("bsd", "redistributions of source code must retain the above copyright notice this list of conditions and the "
             "following disclaimer"),
-    ("bsd", "this software is provided by the copyright holders and contributors as is and any express or implied "
-            "warranties including but not limited to the implied warranties of MERCHANTABILITY and fitness for a "
-            "particular purpose are disclaimed"),
-    ("mpl-2", "subject to the terms of the MOZILLA public license v 2 0"),
-    ("mpl-2", "if a copy of the mpl was not distributed with this file you can obtain one at MOZILLA org mpl 2 0"),
-    ("mpl-2", "under intellectual property rights other than patent or trademark LICENSABLE by such contributor to use "
+    ("bsd", "provided by the copyright holders and contributors as is and any express or implied warranties"),
+    ("mpl-2", "mozilla public license 2"),
+    ("mpl-2", "mozilla org mpl 2"),
+    ("mpl-2", "under intellectual property rights other than patent or trademark licensable by such contributor to use "
               "reproduce make available modify display perform distribute and otherwise exploit its contributions"),
-    ("cc-by", "creative commons ATTRIBUTION"),
-    ("cc-by-sa", "creative commons attribution SHAREALIKE"),
-    ("cc-by-sa", "creative commons attribution share ALIKE"),
-    ("cc-by-nc", "creative commons attribution NONCOMMERCIAL"),
-    ("cc-by-nc", "creative commons attribution non COMMERCIAL"),
+    ("cc-by", "creative commons attribution"),
+    ("cc-by-sa", "creative commons attribution sharealike"),
+    ("cc-by-sa", "commons attribution share alike"),
+    ("cc-by-nc", "creative commons attribution noncommercial"),
+    ("cc-by-nc", "commons attribution non commercial"),
 )
 
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -88,26 +81,21 @@ def prefix_index(texts: DataFrame, contained: int = CONTAINED) -> DataFrame:
 
     The corpus counts come to the Spark driver, one per distinct template word.
     """
-    templates = [(label, text.split(), [], True) for label, text in PHRASES]
-    templates += [
-        (label, text.lower().split(), [word.lower() for word in text.split() if word.isupper()], False)
-        for label, text in NOTICES
-    ]
-    vocabulary = sorted({word for _, words, _, _ in templates for word in words})
+    templates = [(label, text.split(), phrase) for phrase, kind in ((True, PHRASES), (False, NOTICES)) for label, text in kind]
+    vocabulary = sorted({word for _, words, _ in templates for word in words})
     counts = (
         texts.select(F.explode(_words(F.col("text"))).alias("word"))
         .where(F.col("word").isin(vocabulary)).groupBy("word").count()
     )
     frequency = {row["word"]: row["count"] for row in counts.collect()}
     rows = []
-    for label, words, required, phrase in templates:
+    for label, words, phrase in templates:
         distinct = sorted(set(words), key=lambda word: (frequency.get(word, 0), word))
         needed = len(distinct) if phrase else ceil(len(distinct) * contained / 100)
-        # Blocks around a required word hold it, so looking only there asks for it.
-        for word in required or distinct[: len(distinct) - needed + 1]:
-            rows.append((word, label, words, distinct, words.index(word), needed, phrase))
+        for at, word in enumerate(distinct[: len(distinct) - needed + 1]):
+            rows.append((word, label, words, distinct[at:], len(distinct), words.index(word), needed, phrase))
     return texts.sparkSession.createDataFrame(
-        rows, "word string, label string, phrase array<string>, tokens array<string>, offset int, needed int, "
+        rows, "word string, label string, phrase array<string>, rest array<string>, size int, offset int, needed int, "
               "exact boolean"
     )
 
@@ -131,8 +119,8 @@ def scan_licenses(docs: DataFrame, contained: int = CONTAINED) -> DataFrame:
 
     def containment(number: Column) -> Column:
         words = F.slice("words", F.greatest(number, F.lit(0)) * length + 1, 2 * length)
-        held = F.size(F.array_intersect("tokens", words))
-        return F.when((F.size(words) >= F.col("needed")) & (held >= F.col("needed")), held / F.size("tokens"))
+        held = F.size(F.array_intersect("rest", words))
+        return F.when((F.size(words) >= F.col("needed")) & (held >= F.col("needed")), held / F.col("size"))
 
     checked = met.select(
         "row", "doc_id", "at", "label", "exact",
