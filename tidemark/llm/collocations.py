@@ -61,6 +61,11 @@ def _runs(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
     return text, new_ends - lengths, new_ends[last] if len(last) else last, words, rows
 
 
+def _packed(n: np.ndarray, words: np.ndarray | int, alone: np.ndarray | bool) -> np.ndarray:
+    """A run's count, its number of words and whether it is counted alone, in one number to keep shuffled rows short."""
+    return np.asarray(n, dtype=np.int64) << 3 | np.asarray(words, dtype=np.int64) << 1 | np.asarray(alone, dtype=np.int64)
+
+
 def _edges(crowded: np.ndarray):
     """Count, per slice, the run that starts at each word: up to three words, or to the end of its piece.
 
@@ -91,21 +96,24 @@ def _edges(crowded: np.ndarray):
             offsets = np.concatenate([[0], np.cumsum(sizes)])
             chosen = text[np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], sizes)]
             n_pairs = len(example)
+            pair_counts = np.bincount(group, counts[alone], minlength=n_pairs).astype(np.int64)
+            codes = np.concatenate([_packed(counts, words[first], alone), _packed(pair_counts, 2, False)])
             yield pa.RecordBatch.from_arrays(
                 [
                     langs.dictionary.take(langs.indices.take(pa.array(np.concatenate([rows[first], rows[first[example]]])))),
-                    pa.array(np.concatenate([words[first], np.full(n_pairs, 2)]).astype(np.int32)),
                     pa.StringArray.from_buffers(len(begin), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(chosen)),
-                    pa.array(np.concatenate([alone, np.zeros(n_pairs, dtype=bool)])),
-                    pa.array(np.concatenate([counts, np.bincount(group, counts[alone], minlength=n_pairs).astype(np.int64)])),
+                    pa.array(codes),
                 ],
-                ["lang", "words", "phrase", "alone", "n"],
+                ["lang", "phrase", "packed"],
             )
 
     return count
 
 
-_RUNS = "lang string, words int, phrase string, alone boolean, n long"
+_RUNS = "lang string, phrase string, packed long"
+_ALONE = "packed & 1 = 1"
+_WORDS = "cast(shiftright(packed, 1) & 3 as int)"
+_N = "shiftright(packed, 3)"
 
 
 def crowded_pairs(texts: DataFrame) -> np.ndarray:
@@ -114,7 +122,7 @@ def crowded_pairs(texts: DataFrame) -> np.ndarray:
     They only decide which runs are spread over tasks, never a result.
     """
     runs = texts.sample(SAMPLE_SHARE, seed=0).mapInArrow(_edges(np.zeros(0, np.uint64)), _RUNS)
-    pairs = runs.groupBy(_first_words(2).alias("pair")).agg(F.sum("n").alias("n"))
+    pairs = runs.groupBy(_first_words(2).alias("pair")).agg(F.sum(F.expr(_N)).alias("n"))
     total = pairs.agg(F.sum("n")).scalar()
     return value_hashes([row.pair.encode() for row in pairs.where(1000 * F.col("n") > total).select("pair").collect()])
 
@@ -134,10 +142,11 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text")
     )
     # All runs that leave a node meet in one task, which counts the edges and the node in one shuffle.
-    home = F.when(F.col("alone"), F.col("phrase")).otherwise(_first_words(2))
+    home = F.when(F.expr(_ALONE), F.col("phrase")).otherwise(_first_words(2))
     edges = (
         texts.mapInArrow(_edges(crowded_pairs(texts)), _RUNS).repartition("lang", home)
-        .groupBy("lang", home.alias("home"), "words", "phrase", "alone").agg(F.sum("n").alias("n"))
+        .groupBy("lang", home.alias("home"), F.expr(_WORDS).alias("words"), "phrase", F.expr(_ALONE).alias("alone"))
+        .agg(F.sum(F.expr(_N)).alias("n"))
     )
     frequent = (F.col("words") == LONGEST) & (F.col("n") >= min_count)
     nodes = edges.groupBy("lang", "home").agg(
