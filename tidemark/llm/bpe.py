@@ -30,7 +30,7 @@ VOCABULARY = "byte_bpe_50k.json"
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SPACE_RUN = regex.compile(r"\s ")
-_KNOWN_PIECES = 400_000
+_KNOWN_PIECES = 200_000
 _LONGEST_KNOWN = 40
 _NO_MERGE = 1 << 62
 
@@ -135,11 +135,11 @@ class BytePairs:
                     i >>= 1
         return [i for i in ids if i >= 0]
 
+    def _merged(self, piece: str) -> bytes:
+        return np.array(self.merge(piece.encode("utf-8", "replace")), dtype="<u4").tobytes()
+
     def _known_or_merged(self, piece: str) -> bytes:
-        if packed := self._known.get(piece):
-            return packed
-        packed = np.array(self.merge(piece.encode("utf-8", "replace")), dtype="<u4").tobytes()
-        return self._known.keep(piece, packed)
+        return self._known.get(piece) or self._known.keep(piece, self._merged(piece))
 
     def _pieces_of(self, text: str) -> bytes:
         return b"".join(map(self._known_or_merged, self._pieces.findall(text)))
@@ -157,7 +157,13 @@ class BytePairs:
         return self._pieces_of(head) + b"".join([known(word) or self._word(word) for word in words])
 
     def _word(self, word: str) -> bytes:
-        return self._known_words.get(word) or self._known_words.keep(word, self._pieces_of(" " + word))
+        if packed := self._known_words.get(word):
+            return packed
+        pieces = self._pieces.findall(" " + word)
+        if len(pieces) == 1:
+            # Kept as a word only, not a second time as a piece.
+            return self._known_words.keep(word, self._known.get(pieces[0]) or self._merged(pieces[0]))
+        return self._known_words.keep(word, b"".join(map(self._known_or_merged, pieces)))
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
