@@ -29,6 +29,25 @@ def test_one_file_without_y_refuses_the_folder(spark, tmp_path, fmt, good, bad):
         read_feed(spark, str(tmp_path), fmt)
 
 
+@pytest.mark.parametrize("fmt", ["csv", "json", "json_array"])
+def test_jobs_do_not_grow_with_the_number_of_files(spark, tmp_path, fmt):
+    def jobs(n: int) -> int:
+        folder = tmp_path / f"{n} files"
+        folder.mkdir()
+        for i in range(n):
+            record = f'{{"y": {i}, "ds": "2024-01-01 00:00:00"}}'
+            text = {"csv": f"ds,y\n2024-01-01 00:00:00,{i}\n", "json": record, "json_array": f"[{record}]"}[fmt]
+            (folder / f"{i}.txt").write_text(text)
+        group = f"{fmt} {n}"
+        spark.sparkContext.setJobGroup(group, group)
+        feed = read_feed(spark, str(folder), fmt)
+        started = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        assert sorted(row.y for row in feed.collect()) == list(range(n))
+        return started
+
+    assert jobs(2) == jobs(12)
+
+
 def test_nearly_equal_samples_have_p_value_one(spark):
     row = spark.range(1).select(ks_limit_p_value(F.lit(0.0001), F.lit(4000), F.lit(1000)).alias("p")).first()
     assert row.p == 1.0
