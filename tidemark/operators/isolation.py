@@ -1,14 +1,17 @@
 """Isolation-forest outliers of one numeric column per series (Liu, Ting and Zhou, 2008).
 
 Fitting: each series' baseline values are hash-sampled into ``trees`` subsamples of about
-``sample`` values, and one pandas call per series builds its trees; a group never holds
-more than about ``trees * sample`` values, whatever the series size.
+``sample`` values, and one pandas call per series builds its trees.
 
 Scoring: on one column a tree is a step function of the value (the path length of the leaf
-the value falls in). Each tree is emitted as its leftmost depth plus a depth change at each
+the value falls in). Each tree is its leftmost depth plus a depth change at each
 split point, so the forest's total path length at ``x`` is a running sum over split points
-``<= x``. Scoring is then a union of split points and rows and a running total in value
-order (``ordering.running_totals``): no forest is broadcast and no row visits Python.
+``<= x``.
+
+A forest has some ``trees * sample`` split points, many more than most series have rows. The call that builds it
+therefore scores the series' rows too, and no forest is ever written. Only series with more than
+``ordering.GROUP_ROWS`` rows are scored outside, by a union of split points and rows and a running total in value
+order (``ordering.running_totals``): a group then holds no more than about ``trees * sample`` values.
 """
 
 from __future__ import annotations
@@ -24,9 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.ordering import exact_quantiles, running_totals
-from tidemark.session import ensure_checkpoint_dir
+from tidemark.operators.ordering import by_length, exact_quantiles, running_totals
 from tidemark.operators.timeline import BASELINE, CURRENT
+from tidemark.session import stored
 
 EULER = 0.5772156649015329
 
@@ -45,8 +48,8 @@ def average_path(n: float) -> float:
     return 2.0 * (math.log(n - 1.0) + EULER) - 2.0 * (n - 1.0) / n
 
 
-def _tree_builder(key_names: list[str], seed: int, value: str):
-    """The per-series builder of all its trees; helpers are nested so they ship with it."""
+def _forest_builder(seed: int, trees: int):
+    """The builder of all trees of one series; helpers are nested so they ship with it."""
 
     def path(n: float) -> float:
         if n <= 1:
@@ -90,55 +93,94 @@ def _tree_builder(key_names: list[str], seed: int, value: str):
         deltas = [depths[0]] + [depths[i + 1] - depths[i] for i in range(len(splits))]
         return points, deltas
 
-    def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        keys = {k: pdf[k].iloc[0] for k in key_names}
-        prefix = ":".join(str(keys[k]) for k in key_names)
+    def build(prefix: str, values: np.ndarray, first: np.ndarray, slots: np.ndarray) -> tuple[list, list]:
+        """Split points (None for a tree's leftmost depth) and depth changes of all trees.
+
+        Each value goes into ``slots`` consecutive trees from its ``first`` one on.
+        """
+        copies = np.repeat(np.arange(len(values)), slots)
+        nth = np.arange(len(copies)) - np.repeat(np.cumsum(slots) - slots, slots)
+        tree = (first[copies] + nth) % trees
+        order = np.argsort(tree, kind="stable")
+        tree, drawn = tree[order], values[copies[order]]
         points: list = []
         deltas: list = []
-        for tree, group in pdf.groupby("tree", sort=True):
-            p, d = one_tree(group[value].to_numpy(dtype=float), f"{prefix}:{int(tree)}")
+        present, starts = np.unique(tree, return_index=True)
+        for number, xs in zip(present.tolist(), np.split(drawn, starts[1:]), strict=True):
+            p, d = one_tree(xs, f"{prefix}:{number}")
             points += p
             deltas += d
-        rows = {k: [keys[k]] * len(points) for k in key_names}
-        rows["point"] = points
-        rows["delta"] = deltas
-        return pd.DataFrame(rows)
+        return points, deltas
 
     return build
 
 
+def _forest_emitter(key_names: list[str], build, value: str):
+    def emit(pdf: pd.DataFrame) -> pd.DataFrame:
+        keys = {k: pdf[k].iloc[0] for k in key_names}
+        points, deltas = build(
+            ":".join(str(keys[k]) for k in key_names), pdf[value].to_numpy(dtype=float), pdf["_tm_first"].to_numpy(), pdf["_tm_slots"].to_numpy()
+        )
+        rows = {k: [keys[k]] * len(points) for k in key_names}
+        return pd.DataFrame(rows | {"point": points, "delta": deltas})
+
+    return emit
+
+
+def _forest_scorer(key_names: list[str], build, value: str, trees: int, sample: int):
+    """Builds a series' forest from its sampled rows and scores all of its rows."""
+    path = average_path
+
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        drawn = pdf[pdf["_tm_slots"] > 0]
+        prefix = ":".join(str(pdf[k].iloc[0]) for k in key_names)
+        points, deltas = build(prefix, drawn[value].to_numpy(dtype=float), drawn["_tm_first"].to_numpy(), drawn["_tm_slots"].to_numpy())
+        at = np.array([-np.inf if p is None else p for p in points])
+        order = np.argsort(at, kind="stable")
+        total = np.cumsum(np.array(deltas)[order])
+        length = total[np.searchsorted(at[order], pdf[value].to_numpy(dtype=float), side="right") - 1] / trees
+        usual = path(min(int(pdf["_tm_n"].iloc[0]), sample))
+        out = pdf[[c for c in pdf.columns if not c.startswith("_tm_")]]
+        return out.assign(score=2.0 ** (-length / usual) if usual > 0 else 0.5)
+
+    return score
+
+
+def _drawn(vals: DataFrame, trained: F.Column, keys: list[str], key: str, trees: int, sample: int, seed: int) -> DataFrame:
+    """Rows of series with rows to train on, with their number ``_tm_n`` and the trees each row goes into.
+
+    About ``sample * trees`` rows per series are kept; each goes into m consecutive trees from
+    a random start, m = sample * trees / kept, so each tree gets about ``sample`` rows.
+    """
+    sizes = vals.where(trained).groupBy(*keys).agg(F.count(F.lit(1)).alias("_tm_n"))
+    keep = F.least(F.lit(1.0), F.lit(float(sample * trees)) / F.col("_tm_n"))
+    m = F.least(F.lit(float(trees)), F.lit(float(sample * trees)) / (F.col("_tm_n") * keep))
+    slots = F.floor(m) + F.when(fast_uniform(seed, 2, key) < m - F.floor(m), F.lit(1)).otherwise(F.lit(0))
+    return vals.join(sizes, keys).withColumns({
+        "_tm_first": F.pmod(F.xxhash64(F.lit(seed), F.lit(3), F.col(key)), F.lit(trees)).cast("long"),
+        "_tm_slots": F.when(trained & (fast_uniform(seed, 1, key) < keep), slots).otherwise(F.lit(0)).cast("long"),
+    })
+
+
 def fit_forest(
     train: DataFrame, keys: Sequence[str] = ("series_id",), value: str = "y", key: str = "obs_id",
     trees: int = 100, sample: int = 256, seed: int = 7,
 ) -> DataFrame:
     """The forest as step changes: ``(keys..., point, delta, psi)``; ``point`` NULL is a tree's base depth.
 
-    The forest is small (about ``trees * sample`` rows per series) and read twice, so it is
-    checkpointed once.
+    It has about ``trees * sample`` rows per series and is read twice, so it is stored once.
     """
     keys = list(keys)
-    ensure_checkpoint_dir(train.sparkSession)
     vals = train.where(F.col(value).isNotNull()).select(*keys, key, F.col(value).cast("double").alias(value))
-    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_tm_n"))
-    sized = vals.join(sizes, keys)
-    # Keep about sample * trees rows per series, then give each kept row m consecutive trees
-    # from a random start, m = sample * trees / kept, so each tree gets about ``sample`` rows.
-    keep = F.least(F.lit(1.0), F.lit(float(sample * trees)) / F.col("_tm_n"))
-    kept = sized.where(fast_uniform(seed, 1, key) < keep)
-    m = F.least(F.lit(float(trees)), F.lit(float(sample * trees)) / (F.col("_tm_n") * keep))
-    slots = F.sequence(F.lit(0), F.ceil(m).cast("int") - 1)
-    spread = kept.select(*keys, key, value, m.alias("_tm_m"), F.explode(slots).alias("_tm_j"))
-    partial = F.col("_tm_j") + 1 > F.col("_tm_m")
-    spread = spread.where(~partial | (fast_uniform(seed, 2, key) < F.col("_tm_m") - F.col("_tm_j")))
-    start = F.pmod(F.xxhash64(F.lit(seed), F.lit(3), F.col(key)), F.lit(trees))
-    samples = spread.withColumn("tree", F.pmod(start + F.col("_tm_j"), F.lit(trees)).cast("int"))
-    key_fields = [f for f in samples.schema.fields if f.name in keys]
-    schema = T.StructType(key_fields + [T.StructField("point", T.DoubleType()), T.StructField("delta", T.DoubleType())])
-    steps = samples.select(*keys, "tree", value).groupBy(*keys).applyInPandas(
-        _tree_builder(keys, seed, value), schema
+    rows = _drawn(vals, F.lit(True), keys, key, trees, sample, seed)
+    schema = T.StructType(
+        [vals.schema[k] for k in keys] + [T.StructField("point", T.DoubleType()), T.StructField("delta", T.DoubleType())]
+    )
+    steps = rows.where("_tm_slots > 0").select(*keys, value, "_tm_first", "_tm_slots").groupBy(*keys).applyInPandas(
+        _forest_emitter(keys, _forest_builder(seed, trees), value), schema
     )
-    psi = sizes.select(*keys, F.least(F.col("_tm_n"), F.lit(sample)).cast("double").alias("psi"))
-    return steps.join(psi, keys).checkpoint(eager=True)
+    psi = rows.groupBy(*keys).agg(F.least(F.max("_tm_n"), F.lit(sample)).cast("double").alias("psi"))
+    return stored(steps.join(psi, keys))
 
 
 def score_rows(
@@ -173,8 +215,18 @@ def isolation_outliers(
 ) -> DataFrame:
     """Current rows scored by a forest fitted on the baseline; outlier above the baseline's percentile."""
     keys = list(keys)
-    forest = fit_forest(split.where(F.col("period") == BASELINE), keys, value, key, trees, sample, seed)
-    scored = score_rows(split, forest, keys, value, key, trees).join(split.select(key, "period"), key)
+    vals = stored(split.where(F.col(value).isNotNull()).select(*keys, key, "period", F.col(value).cast("double").alias(value)))
+    short, long = by_length(vals, keys)
+    rows = _drawn(short, F.col("period") == BASELINE, keys, key, trees, sample, seed)
+    scored = rows.groupBy(*keys).applyInPandas(
+        _forest_scorer(keys, _forest_builder(seed, trees), value, trees, sample),
+        T.StructType([*vals.schema.fields, T.StructField("score", T.DoubleType())]),
+    )
+    if long is not None:
+        forest = fit_forest(long.where(F.col("period") == BASELINE), keys, value, key, trees, sample, seed)
+        far = score_rows(long, forest, keys, value, key, trees).join(long.select(key, "period"), key)
+        scored = scored.unionByName(far)
+    scored = stored(scored)
     cut = exact_quantiles(scored.where(F.col("period") == BASELINE), keys, "score", {"threshold": percentile}).drop("k")
     cur = scored.where(F.col("period") == CURRENT).join(cut, keys, "left")
     return cur.select(*keys, key, value, "score", "threshold", (F.col("score") > F.col("threshold")).alias("outlier"))
