@@ -6,9 +6,10 @@ from datetime import datetime
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tidemark.llm import fixity, neighbours, token_shards, url_lists
+from tidemark.llm import bpe, fixity, neighbours, token_shards, url_lists
 from tidemark.llm.bpe import byte_pairs, vocabulary_path
 
 
@@ -44,6 +45,14 @@ def test_shards_hold_every_token_and_resume_anywhere(spark, tmp_path):
     assert pairs.decode(stream.astype("<u4").tobytes()) == "".join(f"{text or ''}<|endoftext|>" for text in texts)
 
 
+def test_no_pieces_are_kept_after_a_task():
+    encode = bpe._per_text(vocabulary_path(), lambda pairs, text: (pairs.encode(text),), ["ids"], [pa.binary()])
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["some words, some twice"]})
+    assert [len(out) for out in encode(iter([batch]))] == [1]
+    pairs = byte_pairs(vocabulary_path())
+    assert not pairs._known.recent and not pairs._known_words.recent
+
+
 def test_captures_are_judged_by_entries_of_their_time(spark):
     day = lambda n: datetime(2024, 1, n)
     entries = spark.createDataFrame(

@@ -88,6 +88,10 @@ class BytePairs:
         self.token_bytes |= {i: token.encode() for token, i in self.special.items()}
         self._specials = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))))
         self._pieces = regex.compile(WORD_PATTERN)
+        self.forget()
+
+    def forget(self) -> None:
+        """Let go of the pieces seen so far."""
         self._known, self._known_words = Recent(), Recent()
 
     def merge(self, piece: bytes) -> list[int]:
@@ -194,14 +198,18 @@ def vocabulary_path(tokenizer_dir: str | None = None) -> str:
 def _per_text(path: str, columns: Callable[[BytePairs, str], tuple], names: list[str], types: list[pa.DataType]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(path)
-        for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
-                rows = [columns(pairs, text or "") for text in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), *(pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True))],
-                    ["doc_id", *names],
-                )
+        try:
+            for batch in batches:
+                for first in range(0, batch.num_rows, 256):
+                    part = batch.slice(first, 256)
+                    rows = [columns(pairs, text or "") for text in part.column("text").to_pylist()]
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("doc_id"), *(pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True))],
+                        ["doc_id", *names],
+                    )
+        finally:
+            # Spark keeps the process for later tasks, which may need the memory for other work.
+            pairs.forget()
 
     return run
 
