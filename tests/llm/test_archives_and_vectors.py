@@ -45,6 +45,20 @@ def test_shards_hold_every_token_and_resume_anywhere(spark, tmp_path):
     assert pairs.decode(stream.astype("<u4").tobytes()) == "".join(f"{text or ''}<|endoftext|>" for text in texts)
 
 
+def test_stored_sequences_share_far_repeats(spark, tmp_path):
+    # Made-up words: one text of some 1.5 MB of ids, alone and twice.
+    letters = np.random.default_rng(5).integers(97, 123, (260_000, 5), dtype=np.uint8)
+    text = " ".join(bytes(word).decode() for word in letters)
+
+    def stored_bytes(copies):
+        folder = tmp_path / str(copies)
+        docs = spark.createDataFrame([(n, text) for n in range(copies)], "doc_id long, text string").coalesce(1)
+        token_shards.write_training_order(docs, str(folder), length=1000)
+        return sum(file.stat().st_size for file in (folder / "sequences").glob("*.parquet"))
+
+    assert stored_bytes(2) < 1.6 * stored_bytes(1)
+
+
 def test_no_pieces_are_kept_after_a_task():
     encode = bpe._per_text(vocabulary_path(), lambda pairs, text: (pairs.encode(text),), ["ids"], [pa.binary()])
     batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["some words, some twice"]})

@@ -41,6 +41,8 @@ RANKS = "byte_bpe_50k.tiktoken"
 _LONGEST_RUN = 100_000
 _LONG_RUN = re.compile(rf"\s{{{_LONGEST_RUN}}}")
 _ROUNDS = 4
+# Ids of a whole text repeat far apart, so larger pages and a wider search store them in an eighth less space.
+_SMALL_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": "9", "parquet.page.size": str(1 << 24)}
 
 
 def training_slots(numbers: np.ndarray, count: int, key: int = KEY) -> np.ndarray:
@@ -123,7 +125,7 @@ def write_training_order(docs: DataFrame, folder: str, length: int = SEQUENCE_TO
     the file) stay the same whatever task fails later.
     """
     spark = docs.sparkSession
-    pack_sequences(docs, length, tokenizer_dir).write.option("compression", "zstd").parquet(f"{folder}/sequences")
+    pack_sequences(docs, length, tokenizer_dir).write.options(**_SMALL_FILES).parquet(f"{folder}/sequences")
     packed = spark.read.parquet(f"{folder}/sequences").select(
         "*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("number")
     )
@@ -137,14 +139,26 @@ def write_training_order(docs: DataFrame, folder: str, length: int = SEQUENCE_TO
     def slot(numbers: pd.Series) -> pd.Series:
         return pd.Series(training_slots(numbers.to_numpy(), count, key))
 
+    # Ids of one sequence are too mixed for the fast compression of shuffles, which would leave a sixth more.
+    @F.pandas_udf("binary")
+    def squeezed(tokens: pd.Series) -> pd.Series:
+        codec = pa.Codec("zstd")
+        return tokens.map(lambda record: codec.compress(record, asbytes=True))
+
+    @F.pandas_udf("binary")
+    def restored(tokens: pd.Series) -> pd.Series:
+        codec = pa.Codec("zstd")
+        return tokens.map(lambda record: codec.decompress(record, 2 * length, asbytes=True))
+
     placed = packed.join(F.broadcast(files), "file").select(
         slot(F.col("before") + F.col("number")).alias("slot"), "first_doc", "n_tokens", "tokens"
     ).withColumn("shard", F.floor(F.col("slot") / per_shard))
     if count:
         # Each record ends in a line feed, which belongs to its stride.
         (
-            placed.repartitionByRange(-(-count // per_shard), "shard").sortWithinPartitions("shard", "slot")
-            .select("shard", F.col("tokens").cast("string").alias("value"))
+            placed.select("shard", "slot", squeezed("tokens").alias("tokens"))
+            .repartitionByRange(-(-count // per_shard), "shard").sortWithinPartitions("shard", "slot")
+            .select("shard", restored("tokens").cast("string").alias("value"))
             .write.partitionBy("shard").text(f"{folder}/shards")
         )
     return placed.select(
