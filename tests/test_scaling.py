@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators import isolation, ordering
+from tidemark.functions.exact_ks import exact_p_value, exact_p_value_of_each
+from tidemark.operators import drift, isolation, ordering
 from tidemark.sources.files import write_partitioned
 from tidemark.streaming import feed
 
@@ -73,3 +74,15 @@ def test_streamed_accuracy_keeps_no_state(spark, tmp_path):
     feed.stream_forecast_accuracy(spark, str(tmp_path / "feed"), forecasts, str(tmp_path / "out"), str(tmp_path / "progress"))
     assert [(r.n, r.mae) for r in feed.read_forecast_accuracy(spark, str(tmp_path / "out")).collect()] == [(1, 2.0)]
     assert not (tmp_path / "progress" / "state").exists()
+
+
+def test_exact_p_values_are_shared_by_tasks(spark):
+    sizes = [(n, m, round(0.2 * n * m) / (n * m)) for n in (3, 40, 200) for m in (1, 50, 90)]
+    together = exact_p_value_of_each(*map(np.array, zip(*sizes, strict=True)))
+    assert together.tolist() == pytest.approx([exact_p_value(*row) for row in sizes], rel=1e-12)
+    stats = spark.createDataFrame(
+        [(k, "y", *row) for k, row in enumerate(sizes)], "series_id long, feature string, n_baseline long, n_current long, statistic double"
+    )
+    result = drift.exact_ks_drift(stats)
+    assert "REPARTITION_BY_NUM" in result._jdf.queryExecution().toString()
+    assert {r.series_id: r.p_value for r in result.collect()} == pytest.approx(dict(enumerate(together)))
