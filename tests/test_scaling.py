@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.exact_ks import exact_p_value, exact_p_value_of_each
 from tidemark.operators import drift, isolation, ordering
+from tidemark.plans import outliers
 from tidemark.sources.files import write_partitioned
 from tidemark.streaming import feed
 
@@ -86,3 +87,7 @@ def test_exact_p_values_are_shared_by_tasks(spark):
     result = drift.exact_ks_drift(stats)
     assert "REPARTITION_BY_NUM" in result._jdf.queryExecution().toString()
     assert {r.series_id: r.p_value for r in result.collect()} == pytest.approx(dict(enumerate(together)))
+
+
+def test_distinct_days_are_counted_near_their_series(spark, small_root):
+    assert "rangepartitioning(series_id" in outliers.approx_distinct_days(spark, small_root)._jdf.queryExecution().toString()

@@ -71,7 +71,8 @@ def approx_iqr_fences(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_days(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct calendar days and distinct readings per series (HyperLogLog++)."""
-    obs = observations(spark, root).select("series_id", "ds")
+    # Two sketches of a series take 26 KB. Every task gets few series, and a long one is shared by several tasks.
+    obs = observations(spark, root).select("series_id", "ds").repartitionByRange("series_id", "ds")
     return obs.groupBy("series_id").agg(
         F.approx_count_distinct(F.to_date("ds"), 0.01).alias("days"),
         F.approx_count_distinct("ds", 0.01).alias("readings"),
