@@ -77,6 +77,21 @@ def test_streamed_accuracy_keeps_no_state(spark, tmp_path):
     assert not (tmp_path / "progress" / "state").exists()
 
 
+def test_feeds_keep_known_ids_on_disk_and_leave_comments_out(spark, tmp_path, monkeypatch):
+    day = dt.datetime(2024, 5, 1)
+    schema = "obs_id long, series_id long, ds timestamp_ntz, y double, price double, promotion int, source string, loaded_at timestamp, comment string"
+    rows = [(1, 1, day, 12.0, 90.0, 0, "pos", day, "made up"), (1, 1, day, 12.0, 90.0, 0, "pos", day, "made up")]
+    seen = []
+    aggregate = feed.rollup_deltas
+    monkeypatch.setattr(feed, "rollup_deltas", lambda batch: seen.extend(batch.columns) or aggregate(batch))
+    for _ in range(2):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(str(tmp_path / "feed"))
+        feed.stream_daily_rollup(spark, str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "progress"))
+    assert [(r.readings, r.y_sum) for r in feed.read_daily_rollup(spark, str(tmp_path / "out")).collect()] == [(1, 12.0)]
+    assert "y" in seen and "comment" not in seen
+    assert list((tmp_path / "progress" / "state").rglob("*.zip")) or list((tmp_path / "progress" / "state").rglob("*.changelog"))
+
+
 def test_exact_p_values_are_shared_by_tasks(spark):
     sizes = [(n, m, round(0.2 * n * m) / (n * m)) for n in (3, 40, 200) for m in (1, 50, 90)]
     together = exact_p_value_of_each(*map(np.array, zip(*sizes, strict=True)))
