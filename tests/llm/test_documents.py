@@ -115,6 +115,20 @@ def test_crowded_landmarks_give_the_same_passages_without_large_arrays(docs, mon
     assert sorted(repeated_passages.removal_report(docs).collect()) == expected
 
 
+@pytest.mark.parametrize("operator", [repeated_passages.removal_report, repeated_passages.remove_repeated])
+def test_repeated_passages_shuffle_the_texts_once(spark, docs, capsys, operator):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        operator(docs).explain()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 def test_suffix_arrays_match_sorting():
     draw = random.Random(3)
     for _ in range(500):

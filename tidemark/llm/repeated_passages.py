@@ -95,6 +95,7 @@ def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     """
     half = _SLACK // 2
     for batch in batches:
+        batch = batch.select(["doc_id", "text", "landmarks", "crowded"])
         yield from _hash_strings(batch)
         keys, docs, starts, marks, pieces = [], [], [], [], []
         for row in batch.to_pylist():
@@ -261,10 +262,20 @@ def _removed(ranges: list[dict], size: int) -> list[tuple[int, int]]:
     return out
 
 
+def _join_by_document(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """``docs`` with the columns of ``found``, which has no row without ``doc_id``.
+
+    Whole rows are joined null-safely, so no join filters or narrows ``docs`` before its shuffle. All joins of a job
+    then read the same shuffled texts, which are written once.
+    """
+    found = found.withColumnRenamed("doc_id", "_of_doc")
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_of_doc")), how).drop("_of_doc")
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``ranges`` (array of ``start``, ``end`` in bytes) of text that repeats earlier text.
 
-    Ranges may overlap and reach past the ends of the text.
+    Ranges may overlap and reach past the ends of the text. Other columns of ``docs`` have no effect.
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     places = Window.partitionBy("landmark", "around").orderBy("doc_id", "at")
@@ -284,9 +295,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         F.collect_set(F.when(~F.col("crowded"), F.col("at"))).alias("landmarks"),
         F.collect_set(F.when(F.col("crowded"), F.col("at"))).alias("crowded"),
     )
-    pieces = (
-        texts.join(open_places, "doc_id").select("doc_id", "text", "landmarks", "crowded")
-        .mapInArrow(_cut_surroundings, "key long, doc_id long, start int, mark int, piece binary")
+    pieces = _join_by_document(docs, open_places, "inner").mapInArrow(
+        _cut_surroundings, "key long, doc_id long, start int, mark int, piece binary"
     )
     compared = (
         pieces.repartition("key").sortWithinPartitions("key", "doc_id", "start")
@@ -301,9 +311,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 def _with_ranges(docs: DataFrame) -> DataFrame:
     """``docs`` with the ranges of each row in ``_repeated``."""
     found = repeated_ranges(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    ).select(F.col("doc_id").alias("_of_doc"), F.col("ranges").alias("_repeated"))
-    return docs.join(found, F.col("doc_id") == F.col("_of_doc"), "left").drop("_of_doc")
+        docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")})
+    )
+    return _join_by_document(docs, found.withColumnRenamed("ranges", "_repeated"), "left")
 
 
 def _kept_bytes(text: str | None, ranges: list[dict] | None) -> tuple[bytes, int, int]:
