@@ -10,6 +10,7 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -336,6 +337,25 @@ def test_the_pipeline_takes_odd_tables_from_start_to_end(spark, tmp_path):
         assert docs.columns == table.columns
 
 
+def test_the_pipeline_hands_texts_to_python_in_small_batches(spark, tmp_path, monkeypatch):
+    def batch_sizes(spark, docs, root):
+        def sizes(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+        return docs.mapInArrow(sizes, "size long")
+
+    # Made up for this test: 10 MB in 1,000 texts.
+    texts = spark.range(0, 1000, 1, 1).selectExpr("id as doc_id", "repeat(cast(id % 10 as string), 10000) as text")
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", batch_sizes)])
+    sizes = [row.size for row in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert sum(sizes) > 10_000_000 and max(sizes) < 2 * corpus_pipeline.BATCH_BYTES
+    assert spark.conf.get(setting) == before
+
+
 def test_a_very_long_text_is_read_in_pieces(spark):
     words = [f"w{i}" for i in range(1_500_000)]
     table = spark.createDataFrame([(1, " ".join(words)), (2, " ".join([*words[:-9], "other"]))], "doc_id long, text string").repartition(2)
