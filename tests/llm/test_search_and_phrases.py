@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import collocations, lexical_search, minhash
@@ -103,6 +104,20 @@ def test_phrases_match_a_plain_count(docs, rows, monkeypatch, sample_share):
     assert len(expected) > 100
 
 
+def test_runs_of_one_length_are_shuffled_together():
+    # Made up for this test.
+    texts = pa.RecordBatch.from_pydict({"lang": ["en", "de"], "text": ["a bb ccc dddd a bb c d", "ee f ggg ee f g"]})
+    (runs,) = collocations._edges(np.zeros(0, np.uint64))(iter([texts]))
+    phrases = runs.column("phrase").to_pylist()
+    assert phrases == sorted(phrases, key=lambda phrase: (len(phrase), phrase))
+
+
+def test_a_task_counts_a_bounded_number_of_runs(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "SAMPLE_SHARE", 1.0)
+    texts = spark.createDataFrame([("en", "one two three four"), ("en", "one two. five")], "lang string, text string")
+    assert collocations.crowded_pairs(texts)[1] == 7
+
+
 def test_fixed_expressions_follow_the_graph_to_its_forks(spark):
     texts = ["we hold these truths to be self evident. these truths end"] * 9 + ["round and round and round and round"] * 9
     table = spark.createDataFrame([(text, "en") for text in texts], "text string, lang string")

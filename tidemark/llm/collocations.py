@@ -33,6 +33,8 @@ LONGEST = 3
 SLICE_BYTES = 1 << 20
 # Share of the texts that shows which pairs start very many runs.
 SAMPLE_SHARE = 0.01
+# Runs that one task counts. Their table then fits in memory and needs no disk beside the shuffle.
+RUNS_PER_TASK = 1 << 20
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[*b".,;:!?\n\x0b\x0c\r"]] = True
@@ -61,6 +63,12 @@ def _runs(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
     return text, new_ends - lengths, new_ends[last] if len(last) else last, words, rows
 
 
+def _first_letters(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The second and the first eight bytes from each start, as numbers that sort like the text."""
+    letters = text[np.minimum(starts[:, None] + np.arange(16), len(text) - 1)].view(">u8").astype(np.uint64)
+    return letters[:, 1], letters[:, 0]
+
+
 def _packed(n: np.ndarray, words: np.ndarray | int, alone: np.ndarray | bool) -> np.ndarray:
     """A run's count, its number of words and whether it is counted alone, in one number to keep shuffled rows short."""
     return np.asarray(n, dtype=np.int64) << 3 | np.asarray(words, dtype=np.int64) << 1 | np.asarray(alone, dtype=np.int64)
@@ -85,8 +93,8 @@ def _edges(crowded: np.ndarray):
             third = starts[np.minimum(first + 2, len(starts) - 1)]
             pair_ends = np.where(words[first] == LONGEST, third - 1, ends[first])
             pairs = span_hashes(sums, starts[first], pair_ends)
-            # Runs that begin alike stand together, which packs the shuffle tighter.
-            order = np.argsort(pairs)
+            # Runs of one length that begin alike stand together, which packs the shuffle tighter.
+            order = np.lexsort((*_first_letters(text, starts[first]), ends[first] - starts[first]))
             first, counts, pairs, pair_ends = first[order], counts[order], pairs[order], pair_ends[order]
             alone = (words[first] == LONGEST) & np.isin(pairs, crowded)
             _, example, group = np.unique(mix(pairs + codes[first])[alone], return_index=True, return_inverse=True)
@@ -116,15 +124,18 @@ _WORDS = "cast(shiftright(packed, 1) & 3 as int)"
 _N = "shiftright(packed, 3)"
 
 
-def crowded_pairs(texts: DataFrame) -> np.ndarray:
-    """Hashes of the pairs that start more than a thousandth of the runs in a sample, so at most a thousand.
+def crowded_pairs(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """Hashes of the pairs that start more than a thousandth of the runs in a sample, and about how many runs all texts have.
 
-    They only decide which runs are spread over tasks, never a result.
+    Both only decide how runs are spread over tasks, never a result.
     """
     runs = texts.sample(SAMPLE_SHARE, seed=0).mapInArrow(_edges(np.zeros(0, np.uint64)), _RUNS)
-    pairs = runs.groupBy(_first_words(2).alias("pair")).agg(F.sum(F.expr(_N)).alias("n"))
-    total = pairs.agg(F.sum("n")).scalar()
-    return value_hashes([row.pair.encode() for row in pairs.where(1000 * F.col("n") > total).select("pair").collect()])
+    counts = runs.rollup(_first_words(2).alias("pair")).agg(F.sum(F.expr(_N)).alias("n"))
+    # The row without a pair counts all runs; fewer than a thousand pairs can start more than a thousandth of them.
+    most = counts.orderBy(F.desc("n")).limit(1001).collect()
+    total = max((row.n for row in most), default=0)
+    crowded = [row.pair.encode() for row in most if row.pair is not None and 1000 * row.n > total]
+    return value_hashes(crowded), int(total / SAMPLE_SHARE) if total else 0
 
 
 def _first_words(words: int) -> Column:
@@ -143,8 +154,10 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     )
     # All runs that leave a node meet in one task, which counts the edges and the node in one shuffle.
     home = F.when(F.expr(_ALONE), F.col("phrase")).otherwise(_first_words(2))
+    crowded, runs = crowded_pairs(texts)
+    tasks = max(runs // RUNS_PER_TASK + 1, docs.sparkSession.sparkContext.defaultParallelism)
     edges = (
-        texts.mapInArrow(_edges(crowded_pairs(texts)), _RUNS).repartition("lang", home)
+        texts.mapInArrow(_edges(crowded), _RUNS).repartition(tasks, "lang", home)
         .groupBy("lang", home.alias("home"), F.expr(_WORDS).alias("words"), "phrase", F.expr(_ALONE).alias("alone"))
         .agg(F.sum(F.expr(_N)).alias("n"))
     )
