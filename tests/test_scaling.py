@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.exact_ks import exact_p_value, exact_p_value_of_each
-from tidemark.operators import drift, isolation, ordering
-from tidemark.plans import outliers
+from tidemark.operators import drift, isolation, ordering, profiles
+from tidemark.plans import monitoring, outliers
 from tidemark.sources.files import write_partitioned
 from tidemark.streaming import feed
 
@@ -106,3 +106,18 @@ def test_exact_p_values_are_shared_by_tasks(spark):
 
 def test_distinct_days_are_counted_near_their_series(spark, small_root):
     assert "rangepartitioning(series_id" in outliers.approx_distinct_days(spark, small_root)._jdf.queryExecution().toString()
+
+
+def test_profiles_of_a_run_share_what_they_measure(spark, small_root, tmp_path, monkeypatch):
+    calls = []
+
+    def counted(module, name):
+        original = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args, **more: calls.append(name) or original(*args, **more))
+
+    counted(monitoring, "aligned")
+    counted(drift, "ks_statistic")
+    counted(drift, "chunk_drift")
+    counted(profiles, "outlier_counts")
+    monitoring.record_monitoring_run(spark, small_root, out=str(tmp_path / "run"))
+    assert sorted(calls) == ["aligned", "chunk_drift", "ks_statistic", "outlier_counts"]
