@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.exact_ks import exact_p_value, exact_p_value_of_each
 from tidemark.operators import drift, isolation, ordering, profiles
-from tidemark.plans import monitoring, outliers
+from tidemark.operators import forecast as fc
+from tidemark.plans import forecasts, monitoring, outliers
 from tidemark.sources.files import write_partitioned
 from tidemark.streaming import feed
 
@@ -121,3 +122,10 @@ def test_profiles_of_a_run_share_what_they_measure(spark, small_root, tmp_path,
     counted(profiles, "outlier_counts")
     monitoring.record_monitoring_run(spark, small_root, out=str(tmp_path / "run"))
     assert sorted(calls) == ["aligned", "chunk_drift", "ks_statistic", "outlier_counts"]
+
+
+def test_backtests_predict_only_what_follows_a_cut(spark, small_root, monkeypatch):
+    seen, predict = [], fc.predict
+    monkeypatch.setattr(fc, "predict", lambda rows, *args, **more: seen.append(rows) or predict(rows, *args, **more))
+    assert forecasts.backtest_forecast(spark, small_root).where("mae > 0").count() > 0
+    assert [{row.period for row in rows.select("period").distinct().collect()} for rows in seen] == [{"current"}]
