@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.exact_ks import exact_p_value, exact_p_value_of_each
 from tidemark.operators import drift, isolation, ordering, profiles
 from tidemark.operators import forecast as fc
+from tidemark.plans import feed as feed_plans
 from tidemark.plans import forecasts, monitoring, outliers
+from tidemark.sources import files
 from tidemark.sources.files import write_partitioned
 from tidemark.streaming import feed
 
@@ -129,3 +131,16 @@ def test_backtests_predict_only_what_follows_a_cut(spark, small_root, monkeypatc
     monkeypatch.setattr(fc, "predict", lambda rows, *args, **more: seen.append(rows) or predict(rows, *args, **more))
     assert forecasts.backtest_forecast(spark, small_root).where("mae > 0").count() > 0
     assert [{row.period for row in rows.select("period").distinct().collect()} for rows in seen] == [{"current"}]
+
+
+def test_exports_clean_the_feed_once_and_notice_differences(spark, small_root, tmp_path, monkeypatch, capsys):
+    write_json = files.write_json
+    for name in ("write_csv", "write_json"):
+        write = getattr(files, name)
+        monkeypatch.setattr(files, name, lambda rows, path, write=write: rows.explain() or write(rows, path))
+    feed_plans.export_observations_csv(spark, small_root, str(tmp_path / "same"))
+    shown = capsys.readouterr().out
+    assert shown.count("Physical Plan") == 2 and "Exchange" not in shown
+    monkeypatch.setattr(files, "write_json", lambda rows, path: write_json(rows.withColumn("promotion", F.lit(5)), path))
+    with pytest.raises(RuntimeError, match="disagree"):
+        feed_plans.export_observations_csv(spark, small_root, str(tmp_path / "different"))

@@ -13,6 +13,7 @@ from tidemark.operators import feed as fd
 from tidemark.operators import timeline as tl
 from tidemark.operators.ordering import exact_quantiles
 from tidemark.plans.common import CLEAN_OBSERVATIONS_SQL
+from tidemark.session import stored
 from tidemark.sources import files
 from tidemark.sources.tables import observations, table
 
@@ -75,13 +76,14 @@ def export_observations_csv(spark: SparkSession, root: str, out: str | None = No
     The JSON copy is checked to read back to the same rows.
     """
     out = out or files.scratch_folder(spark, "export")
-    rows = fd.export_rows(observations(spark, root))
+    rows = stored(fd.export_rows(observations(spark, root)))
     files.write_csv(rows, f"{out}/csv")
     files.write_json(rows, f"{out}/json")
     back_csv = spark.read.schema(fd.EXPORT_SCHEMA).option("header", True).option("nullValue", "").csv(f"{out}/csv")
     back_json = spark.read.schema(fd.EXPORT_SCHEMA).json(f"{out}/json")
-    differ = back_csv.exceptAll(back_json).limit(1).count() + back_json.exceptAll(back_csv).limit(1).count()
-    if differ:
+    # Every row as often in one as in the other; both directions take one shuffle.
+    both = back_csv.withColumn("side", F.lit(1)).unionByName(back_json.withColumn("side", F.lit(-1)))
+    if not both.groupBy(*back_csv.columns).agg(F.sum("side").alias("more")).where("more != 0").isEmpty():
         raise RuntimeError("CSV and JSON exports disagree")
     return back_csv
 
