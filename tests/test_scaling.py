@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.exact_ks import exact_p_value, exact_p_value_of_each
-from tidemark.operators import drift, isolation, ordering, profiles
+from tidemark.operators import drift, inject, isolation, ordering, profiles
 from tidemark.operators import forecast as fc
 from tidemark.plans import feed as feed_plans
 from tidemark.plans import forecasts, monitoring, outliers
@@ -144,3 +144,25 @@ def test_exports_clean_the_feed_once_and_notice_differences(spark, small_root, t
     monkeypatch.setattr(files, "write_json", lambda rows, path: write_json(rows.withColumn("promotion", F.lit(5)), path))
     with pytest.raises(RuntimeError, match="disagree"):
         feed_plans.export_observations_csv(spark, small_root, str(tmp_path / "different"))
+
+
+def _orderings(monkeypatch) -> list:
+    """Gets an entry whenever rows are brought together to be numbered."""
+    seen, by_length = [], ordering.by_length
+    monkeypatch.setattr(ordering, "by_length", lambda rows, keys: seen.append(keys) or by_length(rows, keys))
+    return seen
+
+
+def _rows_to_damage(spark):
+    return spark.range(2000).select(
+        F.col("id").alias("obs_id"), (F.col("id") % 2).alias("series_id"), F.lit(dt.datetime(2024, 5, 1)).alias("ds"),
+        F.lit(50.0).alias("y"), F.lit(100.0).alias("price"), F.lit(0).alias("promotion"), F.lit("current").alias("period"),
+    )
+
+
+def test_drifted_copies_order_rows_once_for_all_picks(spark, monkeypatch):
+    seen = _orderings(monkeypatch)
+    rows = inject.drift_scenario(_rows_to_damage(spark), 5)
+    picked = rows.groupBy("series_id").agg(F.count_if("spiked").alias("spikes"), F.count_if("replaced").alias("prices"))
+    assert [(r.spikes, r.prices) for r in picked.collect()] == [(70, 50)] * 2
+    assert len(seen) == 1
