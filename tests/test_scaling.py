@@ -166,3 +166,14 @@ def test_drifted_copies_order_rows_once_for_all_picks(spark, monkeypatch):
     picked = rows.groupBy("series_id").agg(F.count_if("spiked").alias("spikes"), F.count_if("replaced").alias("prices"))
     assert [(r.spikes, r.prices) for r in picked.collect()] == [(70, 50)] * 2
     assert len(seen) == 1
+
+
+def test_dirty_copies_order_rows_once_for_all_picks(spark, monkeypatch):
+    seen = _orderings(monkeypatch)
+    rows = inject.dirty_scenario(_rows_to_damage(spark), 5)
+    counts = rows.groupBy("series_id").agg(
+        F.count_if(F.array_contains("defects", "missing_price") & (F.col("copy") == 0)).alias("prices"),
+        F.count_if(F.array_contains("defects", "missing_y") & (F.col("copy") == 0)).alias("demands"), F.sum("copy").alias("copies"),
+    )
+    assert [(r.prices, r.demands, r.copies) for r in counts.collect()] == [(50, 20, 30)] * 2
+    assert len(seen) == 1
